@@ -66,7 +66,7 @@ DECODED_COLUMNS = (
 RECORD_KEY = ("topic", "partition", "offset")
 
 # ISO-8601 date-time with an explicit zone (Z or a numeric offset).
-ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 
 def _status(payload: Column, text: Column, event_ts: Column) -> Column:
