@@ -35,3 +35,29 @@ def global_top(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "
     """
     limited = df.orderBy(*order).limit(n)
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def position_in_order(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Number every row by its place in a total order, without funnelling rows into one task.
+
+    The table is range-partitioned and sorted on ``order``, then checkpointed
+    so that the sampled range boundaries stay fixed. Each row's position is
+    its index inside its partition plus the row count of all earlier
+    partitions; only those per-partition counts (one row per partition) are
+    gathered and broadcast back. ``order`` must end in a unique key.
+    """
+    from tessera.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    laid_out = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    laid_out = laid_out.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    # monotonically_increasing_id packs (partition index << 33) + index within partition.
+    part = F.shiftright(F.col("_mid"), 33)
+    index = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = laid_out.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
+    placed = laid_out.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    placed = placed.withColumn(name, F.col("_offset") + index + F.lit(1))
+    return placed.drop("_mid", "_part", "_offset")

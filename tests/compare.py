@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -20,12 +21,15 @@ def duck_frame(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def spark_frame(df) -> pd.DataFrame:
-    return pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns)
+    rows = [tuple(r) for r in df.collect()]
+    return pd.DataFrame.from_records(rows, columns=df.columns, coerce_float=False).astype(object)
 
 
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -38,8 +42,8 @@ def _norm(v):
         if getattr(v, "tzinfo", None) is not None:
             v = v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
         return pd.Timestamp(v).isoformat()
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        seq = v.tolist() if hasattr(v, "tolist") else v
+    if isinstance(v, (list, tuple, np.ndarray)):
+        seq = v.tolist() if isinstance(v, np.ndarray) else v
         return tuple(_norm(x) for x in seq)
     if isinstance(v, bool):
         return v
