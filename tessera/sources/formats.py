@@ -27,13 +27,17 @@ AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CORRUPT = "_corrupt_record"
 
+# A null is written as an unquoted empty field and an empty string as "" (the
+# writer's defaults). On read, the parser hands an unquoted empty field over as
+# the null marker and a quoted one as "", so the marker must be a text that
+# never occurs, otherwise "" would also turn into null.
+NULL_MARKER = "\u0000null\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": None,
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -86,8 +90,7 @@ class CsvRead:
 def csv_write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     writer = df.write.mode(mode)
     for k, v in CSV_OPTIONS.items():
-        if v is not None:
-            writer = writer.option(k, v)
+        writer = writer.option(k, v)
     writer.csv(path)
 
 
@@ -100,9 +103,8 @@ def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> CsvRead:
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     reader = spark.read.schema(with_corrupt).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
     for k, v in CSV_OPTIONS.items():
-        if v is not None and k != "emptyValue":
-            reader = reader.option(k, v)
-    raw = reader.option("emptyValue", "").csv(path).cache()
+        reader = reader.option(k, v)
+    raw = reader.option("nullValue", NULL_MARKER).option("emptyValue", "").csv(path).cache()
     malformed = raw.filter(F.col(CORRUPT).isNotNull()).count()
     return CsvRead(raw.filter(F.col(CORRUPT).isNull()).drop(CORRUPT), malformed)
 

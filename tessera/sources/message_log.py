@@ -139,13 +139,24 @@ def quarantined(classified: DataFrame) -> DataFrame:
     )
 
 
+def one_per_record(df: DataFrame) -> DataFrame:
+    """Collapse copies of a record (equal topic, partition, offset) into one row.
+
+    Copies are identical, so the min over a struct of the other columns picks
+    the record itself; the aggregation combines copies on the map side.
+    """
+    rest = [c for c in df.columns if c not in RECORD_KEY]
+    kept = df.groupBy(*RECORD_KEY).agg(F.min(F.struct(*rest)).alias("_r"))
+    return kept.select(*[F.col(c) if c in RECORD_KEY else F.col(f"_r.{c}").alias(c) for c in df.columns])
+
+
 def decode_log(log: DataFrame) -> DataFrame:
     """Decoded rows of a log, one per (topic, partition, offset).
 
     The same record exported twice is one record. The dedup runs on decoded
     columns (after the raw value is dropped), which keeps the shuffle narrow.
     """
-    return decoded_rows(classify_messages(log)).dropDuplicates(list(RECORD_KEY))
+    return one_per_record(decoded_rows(classify_messages(log)))
 
 
 def requests_of(decoded: DataFrame) -> DataFrame:
