@@ -96,15 +96,14 @@ def ingest_pagecounts(
     lines: DataFrame,
     out_dir: str,
     codec: str = "zstd",
-    files_per_partition: int = 4,
 ) -> IngestResult:
     """Validate raw lines and write the hourly-counts table and the quarantine.
 
     * Invalid lines go to ``<out>/quarantine`` with file_name, line_no and text.
     * Hourly counts go to ``<out>/hourly``, partitioned by ``date`` and
-      ``project`` and compressed with ``codec``. Rows are hashed on
-      (date, project, page bucket) first, so one big project-day is written by
-      several tasks instead of one, and a small one does not scatter files.
+      ``project`` and compressed with ``codec``. A rebalance on (date, project)
+      lets adaptive execution split a big project-day over several tasks and
+      merge small ones, so files are neither huge nor scattered.
     * Line counts (read, repeated, valid, quarantined) are gathered as observed
       metrics of the same passes that write the data.
     """
@@ -128,10 +127,9 @@ def ingest_pagecounts(
         .parquet(quarantine_path)
     )
     hourly = hourly_counts_of(parsed).withColumn("date", F.to_date("hour"))
-    bucket = F.pmod(F.xxhash64("page"), F.lit(files_per_partition))
     hourly_path = f"{out_dir}/hourly"
     (
-        hourly.repartition("date", "project", bucket)
+        hourly.hint("rebalance", "date", "project")
         .write.mode("overwrite")
         .option("compression", codec)
         .partitionBy("date", "project")

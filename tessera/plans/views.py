@@ -17,16 +17,19 @@ from tessera.operators.ranking import top_n
 from tessera.operators.sequence import running_max, with_previous
 from tessera.plans import pagecounts
 from tessera.sources import message_log as ml
-from tessera.tables import read_table, table_path
+from tessera.session import use_utc
+from tessera.tables import table_path
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    read_table(spark, data_dir, "view_messages", "topic")  # sets the session to UTC
+    """Decoded rows of the view log of ``data_dir``."""
+    use_utc(spark)
     return ml.decode_log(ml.read_log(spark, table_path(data_dir, "view_messages")))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    read_table(spark, data_dir, "view_messages", "topic")
+    """Requests of the view log of ``data_dir``: one decoded row per req_id."""
+    use_utc(spark)
     classified = ml.classify_messages(ml.read_log(spark, table_path(data_dir, "view_messages")))
     return ml.requests_of(ml.decoded_rows(classified))
 
@@ -57,7 +60,7 @@ def replay_offsets(log: DataFrame, starts=None, ends=None) -> DataFrame:
 
 def view_offset_replay(spark: SparkSession, data_dir: str, starts=None, ends=None) -> DataFrame:
     """Replay the log from per-partition start offsets (inclusive) to optional end offsets (exclusive)."""
-    read_table(spark, data_dir, "view_messages", "topic")
+    use_utc(spark)
     return replay_offsets(ml.read_log(spark, table_path(data_dir, "view_messages")), starts, ends)
 
 
@@ -71,8 +74,8 @@ def view_error_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     from tessera.streaming.ingest import decode_and_store
     from tessera.session import scratch_path
 
+    use_utc(spark)
     log = ml.read_log(spark, table_path(data_dir, "view_messages"))
-    read_table(spark, data_dir, "view_messages", "topic")
     stored = decode_and_store(spark, log, scratch_path(spark, "view-decode"))
     counts = stored.counts
     valid = spark.read.parquet(stored.decoded_path)
