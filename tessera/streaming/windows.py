@@ -53,14 +53,25 @@ def _start(agg: DataFrame, out_dir: str, checkpoint: str, available_now: bool) -
     # watermark rather than the previous batch's (the default when several
     # stateful operators may be chained), so a row is dropped as soon as its
     # window has closed.
-    agg.sparkSession.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-    writer = (
-        agg.writeStream.outputMode("append")
-        .foreachBatch(write_each_batch(out_dir))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    # The query runs on a copy of the session taken at start, so the caller's
+    # setting is restored right after.
+    conf = agg.sparkSession.conf
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    saved = conf.get(key, None)
+    conf.set(key, "false")
+    try:
+        writer = (
+            agg.writeStream.outputMode("append")
+            .foreachBatch(write_each_batch(out_dir))
+            .option("checkpointLocation", checkpoint)
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start()
+    finally:
+        if saved is None:
+            conf.unset(key)
+        else:
+            conf.set(key, saved)
 
 
 def start_late_windows(

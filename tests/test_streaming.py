@@ -105,7 +105,7 @@ def test_late_windows_on_built_batches(spark):
     got = {r["window_start"]: r["views"] for r in windows.emitted(spark, f"{out}/w", "window_start", "views").collect()}
     expect, dropped = simulate_windows(events, 10, 10)
     assert got == expect == {base.replace(hour=10): 2, base.replace(hour=10, minute=20): 1, base.replace(hour=10, minute=30): 2}
-    per_batch = [d["dropped"] for d in windows.dropped_per_batch(progress) if d["input_rows"]]
+    per_batch = [d["state_rows_dropped"] for d in windows.dropped_per_batch(progress) if d["input_rows"]]
     assert per_batch == dropped == [0, 0, 1, 1, 0]
 
 
