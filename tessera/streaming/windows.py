@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.streaming.common import read_batches, write_each_batch
 
 
 def dropped_per_batch(progress: list[dict]) -> list[dict]:
@@ -62,7 +61,8 @@ def _start(agg: DataFrame, out_dir: str, checkpoint: str, available_now: bool) -
     try:
         writer = (
             agg.writeStream.outputMode("append")
-            .foreachBatch(write_each_batch(out_dir))
+            .format("parquet")
+            .option("path", out_dir)
             .option("checkpointLocation", checkpoint)
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -110,5 +110,5 @@ def start_daily_counts(
 
 
 def emitted(spark: SparkSession, out_dir: str, *columns: str) -> DataFrame:
-    """Rows emitted so far by an append-mode window query."""
-    return read_batches(spark, out_dir).select(*columns)
+    """Rows emitted so far by an append-mode window query (committed files only, by the sink's log)."""
+    return spark.read.parquet(out_dir).select(*columns)
