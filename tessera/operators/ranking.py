@@ -49,7 +49,7 @@ def position_in_order(df: DataFrame, order: Sequence[Column], name: str = "posit
     from tessera.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     laid_out = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     laid_out = laid_out.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     # monotonically_increasing_id packs (partition index << 33) + index within partition.
