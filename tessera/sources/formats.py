@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import types
 import typing
 from dataclasses import dataclass
 
@@ -153,7 +154,7 @@ def _spark_type(annotation) -> tuple[T.DataType, bool]:
     """Spark type of a field annotation and whether it admits None."""
     origin = typing.get_origin(annotation)
     args = typing.get_args(annotation)
-    if origin in (typing.Union, getattr(__import__("types"), "UnionType", None)) and type(None) in args:
+    if origin in (typing.Union, types.UnionType) and type(None) in args:
         inner = [a for a in args if a is not type(None)][0]
         return _spark_type(inner)[0], True
     if origin is list:

@@ -69,9 +69,8 @@ RECORD_KEY = ("topic", "partition", "offset")
 ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 
-def _status(payload: Column, text: Column, event_ts: Column) -> Column:
-    is_text = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    is_object = F.json_object_keys(text).isNotNull()
+def _status(parsed: Column, event_ts: Column) -> Column:
+    payload = parsed["p"]
     fields_ok = (
         payload["_corrupt"].isNull()
         & payload["req_id"].isNotNull()
@@ -82,9 +81,9 @@ def _status(payload: Column, text: Column, event_ts: Column) -> Column:
         & payload["action"].isin(*ACTIONS)
     )
     return (
-        F.when(text.isNull(), "null_value")
-        .when(~is_text, "not_json")
-        .when(~is_object, "not_json")
+        F.when(parsed["null_value"], "null_value")
+        .when(~parsed["is_text"], "not_json")
+        .when(~parsed["is_object"], "not_json")
         .when(~F.coalesce(fields_ok, F.lit(False)), "bad_fields")
         .otherwise("valid")
     )
@@ -95,19 +94,29 @@ def classify_messages(log: DataFrame) -> DataFrame:
 
     Output columns: the decoded columns, ``status`` and the raw ``value``.
     Works on batch and streaming frames alike.
+
+    The JSON parse and the text checks are produced by a one-element
+    ``explode``: filters on the status then stay above the generator instead
+    of being pushed below it with a copy of the parse, so each value is parsed
+    once.
     """
     text = F.col("value").cast("string")
-    payload = F.from_json(text, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    parsed = F.struct(
+        text.isNull().alias("null_value"),
+        F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("is_text"),
+        F.json_object_keys(text).isNotNull().alias("is_object"),
+        F.from_json(text, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}).alias("p"),
+    )
     staged = log.select(
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("broker_ts"),
         "value",
-        text.alias("_text"),
-        payload.alias("_p"),
+        F.explode(F.array(parsed)).alias("_m"),
     )
-    raw_time = F.col("_p.event_time")
+    payload = F.col("_m.p")
+    raw_time = payload["event_time"]
     event_ts = F.when(raw_time.rlike(ISO_WITH_ZONE), F.try_to_timestamp(raw_time))
     return staged.select(
         "topic",
@@ -115,14 +124,14 @@ def classify_messages(log: DataFrame) -> DataFrame:
         "offset",
         "broker_ts",
         event_ts.alias("event_time"),
-        F.col("_p.req_id").alias("req_id"),
-        F.lower(F.col("_p.project")).alias("project"),
-        F.col("_p.page").alias("page"),
-        F.col("_p.action").alias("action"),
-        F.col("_p.client_id").alias("client_id"),
-        F.col("_p.bytes").alias("bytes"),
-        F.col("_p.agent").alias("agent"),
-        _status(F.col("_p"), F.col("_text"), event_ts).alias("status"),
+        payload["req_id"].alias("req_id"),
+        F.lower(payload["project"]).alias("project"),
+        payload["page"].alias("page"),
+        payload["action"].alias("action"),
+        payload["client_id"].alias("client_id"),
+        payload["bytes"].alias("bytes"),
+        payload["agent"].alias("agent"),
+        _status(F.col("_m"), event_ts).alias("status"),
         "value",
     )
 

@@ -112,3 +112,38 @@ def start_daily_counts(
 def emitted(spark: SparkSession, out_dir: str, *columns: str) -> DataFrame:
     """Rows emitted so far by an append-mode window query (committed files only, by the sink's log)."""
     return spark.read.parquet(out_dir).select(*columns)
+
+
+def start_sessions(
+    requests: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    gap: str = "30 minutes",
+    delay: str = "1 hour",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Client sessions as streaming session windows, each emitted once the watermark passes its end.
+
+    Requests up to ``gap`` apart share a session; a session's end is its last
+    request plus the gap. Distinct pages are estimated with HyperLogLog++,
+    since exact distinct counts are not available in a streaming aggregation.
+    """
+    page = F.concat_ws("\u0001", "project", "page")
+    agg = (
+        requests.withWatermark("event_time", delay)
+        .groupBy(F.session_window("event_time", gap).alias("s"), "client_id")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.approx_count_distinct(page, 0.02).alias("pages_approx"),
+            F.count(F.when(F.col("action") == "edit", 1)).alias("edits"),
+        )
+        .select(
+            "client_id",
+            F.col("s.start").alias("session_start"),
+            F.col("s.end").alias("session_end"),
+            "requests",
+            "pages_approx",
+            "edits",
+        )
+    )
+    return _start(agg, out_dir, checkpoint, available_now)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -40,7 +41,7 @@ def _norm(v):
         return v.isoformat()
     if hasattr(v, "isoformat") and not isinstance(v, str):
         if getattr(v, "tzinfo", None) is not None:
-            v = v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return pd.Timestamp(v).isoformat()
     if isinstance(v, (list, tuple, np.ndarray)):
         seq = v.tolist() if isinstance(v, np.ndarray) else v

@@ -154,3 +154,15 @@ def test_progress_report(spark, odd):
     rows = view_jobs.stream_progress_report(spark, odd).collect()
     assert len(rows) == 2
     assert all(r["batches"] >= 1 and r["input_rows"] > 0 for r in rows)
+
+
+def test_session_stream_matches_batch_sessions(spark, odd):
+    got = view_jobs.view_session_stream(spark, odd).toPandas()
+    batch = views.client_sessions(spark, odd).toPandas()
+    final_wm = brute.requests(odd)["event_time"].max() - pd.Timedelta(hours=1)
+    closed = batch[batch["session_end"] <= final_wm]
+    merged = closed.merge(got, on=["client_id", "session_start"], how="outer", indicator=True)
+    assert (merged["_merge"] == "both").all() and len(closed) > 0
+    assert (merged["session_end_x"] == merged["session_end_y"]).all()
+    assert (merged["requests_x"] == merged["requests_y"]).all() and (merged["edits_x"] == merged["edits_y"]).all()
+    assert ((merged["pages_approx"] - merged["pages"]).abs() <= (0.1 * merged["pages"]).clip(lower=1)).all()
