@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.operators.joins import lookup_join
 from tessera.plans.ratings import CURRENT_COLUMNS, current_ratings_of
 from tessera.session import path_exists, scratch_path, use_utc
 from tessera.streaming.common import batch_folder, file_stream, run_to_end
@@ -41,17 +42,24 @@ KEY = ["user_id", "movie_id"]
 VALUE_COLUMNS = [c for c in CURRENT_COLUMNS if c not in KEY]
 
 
-def stored_table(spark: SparkSession, table_dir: str, before_batch: int | None = None) -> DataFrame:
+def stored_table(
+    spark: SparkSession, table_dir: str, before_batch: int | None = None, keys: DataFrame | None = None
+) -> DataFrame:
     """The current table: every key's row in the newest version that wrote it.
 
     With ``before_batch``, only versions written by earlier batches count, so
-    a replayed merge sees exactly the input it saw the first time.
+    a replayed merge sees exactly the input it saw the first time. With
+    ``keys``, only those keys are resolved: the versions are semi-joined with
+    the (size-checked, usually broadcast) key set before the per-key
+    aggregation, so a merge shuffles the rows it needs, not the whole table.
     """
     if not path_exists(spark, table_dir):
         return spark.createDataFrame([], RATING_SCHEMA).select(*CURRENT_COLUMNS)
     versions = spark.read.parquet(table_dir)
     if before_batch is not None:
         versions = versions.filter(F.col("batch") < F.lit(before_batch))
+    if keys is not None:
+        versions = lookup_join(versions, keys, KEY, "left_semi")
     latest = F.max_by(F.struct(*VALUE_COLUMNS), F.col("batch")).alias("_r")
     merged = versions.groupBy(*KEY).agg(latest)
     return merged.select(*KEY, *[F.col(f"_r.{c}").alias(c) for c in VALUE_COLUMNS])
@@ -68,12 +76,14 @@ def merge_batch(table_dir: str):
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arriving = current_ratings_of(batch.select(*RATING_SCHEMA.fieldNames())).alias("new")
-        old = stored_table(spark, table_dir, before_batch=batch_id).alias("old")
+        cached = current_ratings_of(batch.select(*RATING_SCHEMA.fieldNames())).persist()
+        old = stored_table(spark, table_dir, before_batch=batch_id, keys=cached.select(*KEY)).alias("old")
+        arriving = cached.alias("new")
         joined = arriving.join(old, KEY, "left")
         keep_new = F.col("old.rating_id").isNull() | _newer("new", "old")
         winners = joined.filter(keep_new).select(*KEY, *[F.col(f"new.{c}").alias(c) for c in VALUE_COLUMNS])
         winners.write.mode("overwrite").parquet(batch_folder(table_dir, batch_id))
+        cached.unpersist()
 
     return merge
 
