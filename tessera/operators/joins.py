@@ -69,9 +69,13 @@ def salted_left_join(
 
 
 def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01) -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows; at most 1 / min_share of them exist."""
-    total = df.select(F.count(F.lit(1))).scalar()
+    """Keys holding at least ``min_share`` of the rows; at most 1 / min_share of them exist.
+
+    The total is summed from the per-key counts, so ``df`` is aggregated once
+    (the scalar subquery reuses the same exchange).
+    """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
     return counts.filter(F.col("_n") >= total * F.lit(min_share)).select(*keys)
 
 

@@ -60,3 +60,13 @@ def test_sentences_on_built_rows(spark):
         (1, 3, 1, "."),
         (2, 1, 1, "no mark"),
     ]
+
+
+def test_command_line_runner(spark, sf001, capsys, tmp_path):
+    from tessera.jobs import main
+
+    main(["note_top_words", sf001, "--show", "3"])
+    assert "rank" in capsys.readouterr().out
+    out = str(tmp_path / "top")
+    main(["note_top_words", sf001, "--out", out])
+    assert spark.read.parquet(out).count() == 20
