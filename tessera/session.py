@@ -8,7 +8,6 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from urllib.parse import urlparse
@@ -74,11 +73,6 @@ def local_path(path: str) -> str:
     raise ValueError(f"{path} is not on a local or mounted filesystem")
 
 
-def ensure_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any filesystem Spark can reach (local, HDFS, object stores)."""
     jvm = spark.sparkContext._jvm

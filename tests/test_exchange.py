@@ -1,14 +1,12 @@
 import glob
 import os
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import exchange, snapshots, videos
 from tessera.session import local_path, scratch_path
 from tessera.sources import formats
-from tessera.sources.ratings_sink import AtomicParquetSink
 from tests.compare import assert_same_rows, spark_frame
 
 

@@ -3,7 +3,6 @@ import glob
 import os
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import notes, ratings, views

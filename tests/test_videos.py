@@ -27,7 +27,6 @@ def test_matches_sql(spark, request, which, query, sql):
 
 
 def test_quantiles_within_rank_error(spark, odd, sf01):
-    import duckdb
 
     for d in (odd, sf01):
         got = v.category_views_quantiles_approx(spark, d).collect()
