@@ -165,3 +165,26 @@ def test_session_stream_matches_batch_sessions(spark, odd):
     assert (merged["session_end_x"] == merged["session_end_y"]).all()
     assert (merged["requests_x"] == merged["requests_y"]).all() and (merged["edits_x"] == merged["edits_y"]).all()
     assert ((merged["pages_approx"] - merged["pages"]).abs() <= (0.1 * merged["pages"]).clip(lower=1)).all()
+
+
+def test_ingest_restart_no_loss_no_repeats(spark, odd):
+    from tessera.sources import message_log as ml
+    from tessera.streaming.ingest import read_ingested, start_ingest, stream_log
+
+    log = spark.read.parquet(f"{odd}/view_messages.parquet")
+    first = log.filter(F.col("offset") < 200)
+    second = log.filter((F.col("offset") >= 200) & (F.col("offset") < 400))
+    third = log.filter(F.col("offset") >= 400)
+    out = scratch_path(spark, "test-ingest-restart")
+    src = f"{out}/src"
+    write_ordered(spark, [first, second], src)
+    run_to_end(start_ingest(stream_log(spark, src, max_files=1), f"{out}/t", f"{out}/ck"))
+    # The stream was stopped; new files arrive, one repeating already ingested rows (an exported copy).
+    write_ordered(spark, [third.unionByName(first.limit(25))], f"{out}/src3")
+    moved = glob.glob(os.path.join(local_path(f"{out}/src3"), "*.parquet"))[0]
+    target = os.path.join(local_path(src), "part-9999.parquet")
+    os.rename(moved, target)
+    os.utime(target, (3_000_000, 3_000_000))
+    run_to_end(start_ingest(stream_log(spark, src, max_files=1), f"{out}/t", f"{out}/ck"))
+    got = spark_frame(read_ingested(spark, f"{out}/t"))
+    assert_same_rows(got, brute.decoded(odd))
