@@ -17,7 +17,7 @@ from tessera.operators.ranking import top_n
 from tessera.operators.sequence import running_max, with_previous
 from tessera.plans import pagecounts
 from tessera.sources import message_log as ml
-from tessera.session import use_utc
+from tessera.session import scratch_path, use_utc
 from tessera.tables import table_path
 
 
@@ -64,15 +64,31 @@ def view_offset_replay(spark: SparkSession, data_dir: str, starts=None, ends=Non
     return replay_offsets(ml.read_log(spark, table_path(data_dir, "view_messages")), starts, ends)
 
 
-def view_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests re-encoded as keyed JSON messages for a downstream topic."""
-    return ml.encode_requests(requests(spark, data_dir))
+def view_message_encode(spark: SparkSession, data_dir: str, servers: str | None = None) -> DataFrame:
+    """Requests re-encoded as keyed JSON messages and published to a downstream topic.
+
+    Without Kafka ``servers`` the topic is a folder below the checkpoint root,
+    and the result is read back from it: req_id (from the message body), key
+    and value as text.
+    """
+    encoded = ml.encode_requests(requests(spark, data_dir))
+    if servers:
+        ml.publish(encoded, "pageviews-decoded", "", servers)
+        return encoded
+    topic = scratch_path(spark, "topic-pageviews-decoded")
+    ml.publish(encoded, "pageviews-decoded", topic)
+    messages = spark.read.parquet(topic)
+    value = F.decode("value", "UTF-8")
+    return messages.select(
+        F.get_json_object(value, "$.req_id").cast("bigint").alias("req_id"),
+        F.decode("key", "UTF-8").alias("key"),
+        value.alias("value"),
+    )
 
 
 def view_error_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good and bad record counts gathered as observed metrics of the decoding pass that writes decoded rows."""
     from tessera.streaming.ingest import decode_and_store
-    from tessera.session import scratch_path
 
     use_utc(spark)
     log = ml.read_log(spark, table_path(data_dir, "view_messages"))

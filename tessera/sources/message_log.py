@@ -208,3 +208,25 @@ def encode_requests(requests: DataFrame) -> DataFrame:
         F.concat_ws(":", "project", "page").alias("key"),
         F.to_json(body).alias("value"),
     )
+
+
+def as_messages(encoded: DataFrame, topic: str) -> DataFrame:
+    """Encoded requests in Kafka's row layout for writing: key and value as UTF-8 bytes, and the topic."""
+    return encoded.select(
+        F.encode("key", "UTF-8").alias("key"), F.encode("value", "UTF-8").alias("value"), F.lit(topic).alias("topic")
+    )
+
+
+def publish(encoded: DataFrame, topic: str, target: str, servers: str | None = None) -> None:
+    """Publish encoded requests with at-least-once delivery.
+
+    With ``servers`` the rows go to a Kafka topic (a retried task may send a
+    message twice, so consumers dedupe by ``req_id``). Without, ``target`` is a
+    folder that plays the topic: every publish appends one more set of files in
+    the same row layout, and a retried job may append again.
+    """
+    messages = as_messages(encoded, topic)
+    if servers:
+        messages.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+    else:
+        messages.write.mode("append").parquet(target)
