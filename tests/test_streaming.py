@@ -188,3 +188,30 @@ def test_ingest_restart_no_loss_no_repeats(spark, odd):
     run_to_end(start_ingest(stream_log(spark, src, max_files=1), f"{out}/t", f"{out}/ck"))
     got = spark_frame(read_ingested(spark, f"{out}/t"))
     assert_same_rows(got, brute.decoded(odd))
+
+
+def test_client_state_survives_restart(spark, odd):
+    from tessera.streaming import state
+    from tessera.streaming.dedup import DECODED_SCHEMA
+
+    reqs = views.requests(spark, odd)
+    early = reqs.filter(F.col("req_id") % 2 == 0)
+    late = reqs.filter(F.col("req_id") % 2 == 1)
+    out = scratch_path(spark, "test-client-state")
+    write_ordered(spark, [early], f"{out}/src")
+    def stream():
+        return file_stream(spark, f"{out}/src", DECODED_SCHEMA, max_files=1)
+
+    run_to_end(state.start_client_state(stream(), f"{out}/states", f"{out}/ck"))
+    write_ordered(spark, [late], f"{out}/src2")
+    moved = glob.glob(os.path.join(local_path(f"{out}/src2"), "*.parquet"))[0]
+    os.rename(moved, os.path.join(local_path(f"{out}/src"), "part-9999.parquet"))
+    os.utime(os.path.join(local_path(f"{out}/src"), "part-9999.parquet"), (3_000_000, 3_000_000))
+    run_to_end(state.start_client_state(stream(), f"{out}/states", f"{out}/ck"))
+    got = spark_frame(state.current_states(spark, f"{out}/states"))
+    r = brute.requests(odd).sort_values(["client_id", "event_time", "req_id"])
+    rows = []
+    for cid, g in r.groupby("client_id"):
+        last = g.iloc[-1]
+        rows.append((cid, len(g), g["event_time"].min(), g["event_time"].max(), last["project"], last["page"], g["project"].nunique(), int((g["action"] == "edit").sum())))
+    assert_same_rows(got, pd.DataFrame(rows, columns=got.columns).astype(object))
