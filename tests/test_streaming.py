@@ -199,6 +199,7 @@ def test_client_state_survives_restart(spark, odd):
     late = reqs.filter(F.col("req_id") % 2 == 1)
     out = scratch_path(spark, "test-client-state")
     write_ordered(spark, [early], f"{out}/src")
+
     def stream():
         return file_stream(spark, f"{out}/src", DECODED_SCHEMA, max_files=1)
 
