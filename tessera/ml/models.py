@@ -62,7 +62,7 @@ def video_views_regression(spark: SparkSession, data_dir: str) -> DataFrame:
         VectorAssembler(inputCols=["l_ratings", "l_comments", "length_sec", "age_days", "_cat_vec"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, solver="normal"),
     ]
-    model = Pipeline(stages=stages).fit(train)
+    model = without_summaries(Pipeline(stages=stages).fit(train))
     return model.transform(test).select("video_id", "label", "prediction")
 
 
@@ -93,11 +93,21 @@ def review_stages(num_features: int = 1 << 18) -> list:
     ]
 
 
+def without_summaries(model: PipelineModel) -> PipelineModel:
+    """The same fitted pipeline with its models' training summaries left behind.
+
+    A training summary keeps a reference to the session; once the session has
+    observed metrics, that reference cannot be serialized into prediction
+    tasks. A model's copy carries no summary and predicts identically.
+    """
+    return PipelineModel([stage.copy() if hasattr(stage, "hasSummary") else stage for stage in model.stages])
+
+
 def comment_star_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Liked (4-5 stars) versus disliked (1-2 stars) from review text; test rows are rating_id % 5 == 0."""
     rows = review_rows(spark, data_dir).withColumn("tokens", text_tokens(clean_comment(F.col("comment"))))
     train, test = rows.filter(~is_test_review()), rows.filter(is_test_review())
-    model = Pipeline(stages=review_stages()).fit(train)
+    model = without_summaries(Pipeline(stages=review_stages()).fit(train))
     scored = model.transform(test)
     return scored.select(
         "rating_id",
@@ -112,7 +122,7 @@ def comment_model_persist(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = review_rows(spark, data_dir)
     train, test = rows.filter(~is_test_review()), rows.filter(is_test_review())
     stages = [CommentCleaner(inputCol="comment", outputCol="tokens"), *review_stages()]
-    fitted = Pipeline(stages=stages).fit(train)
+    fitted = without_summaries(Pipeline(stages=stages).fit(train))
     path = scratch_path(spark, "review-pipeline")
     fitted.write().overwrite().save(path)
     before = fitted.transform(test).select("rating_id", "label", F.col("prediction").cast("int").alias("prediction_before"))
