@@ -95,3 +95,13 @@ def test_model_selection(spark, sf01):
     out = models.recommender_model_selection(spark, sf01).toPandas()
     assert len(out) == 4 and out["chosen"].sum() == 1
     assert out.loc[out["chosen"], "mean_rmse"].iloc[0] == out["mean_rmse"].min()
+
+
+def test_models_predict_after_observed_metrics(spark, odd):
+    from pyspark.sql import Observation
+
+    seen = Observation("rows")
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 5
+    assert models.comment_star_classifier(spark, odd).count() > 0
+    assert models.video_views_regression(spark, odd).count() > 0
