@@ -29,6 +29,8 @@ def spark_frame(df) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if v is pd.NaT:
+        return None
     if isinstance(v, np.generic):
         v = v.item()
     if isinstance(v, float):

@@ -79,3 +79,63 @@ def test_day_read_prunes_and_dynamic_overwrite(spark, odd):
     after = spark.read.parquet(result.hourly_path)
     assert after.filter(F.col("date") != F.lit(day)).count() == before
     assert after.filter(F.col("date") == F.lit(day)).agg(F.sum("views")).first()[0] == 2 * int(expect["views"].sum())
+
+
+import duckdb
+import pytest
+
+from tests.compare import duck_frame
+
+REPORTS = {
+    "page_daily_views": """
+        SELECT CAST(hour AS DATE) AS day, project, page, CAST(sum(views) AS BIGINT) AS views,
+               CAST(sum(bytes) AS BIGINT) AS bytes, CAST(count(*) AS INTEGER) AS hours FROM hourly GROUP BY ALL""",
+    "top_pages_per_day": """
+        WITH d AS (SELECT CAST(hour AS DATE) AS day, project, page, sum(views) AS views FROM hourly GROUP BY ALL),
+        r AS (SELECT *, row_number() OVER (PARTITION BY day, project ORDER BY views DESC, page) AS rank FROM d)
+        SELECT day, project, CAST(rank AS INTEGER) AS rank, page, views FROM r WHERE rank <= 10""",
+    "project_daily_rollup": """
+        WITH d AS (SELECT h.project, p.family, CAST(h.hour AS DATE) AS day, h.views, h.bytes
+                   FROM hourly h LEFT JOIN wiki_projects p ON p.project = h.project)
+        SELECT CAST(3 - grouping(family) - grouping(project) - grouping(day) AS INTEGER) AS level, family, project, day,
+               CAST(sum(views) AS BIGINT) AS views, CAST(sum(bytes) AS BIGINT) AS bytes
+        FROM d GROUP BY ROLLUP (family, project, day)""",
+    "page_trending": """
+        WITH d AS (SELECT CAST(hour AS DATE) AS day, project, page, sum(views) AS views FROM hourly GROUP BY ALL),
+        t AS (SELECT a.day, a.project, a.page, a.views, coalesce(b.views, 0) AS prev_views, a.views - coalesce(b.views, 0) AS rise
+              FROM d a LEFT JOIN d b ON b.project = a.project AND b.page = a.page AND b.day = a.day - 1
+              WHERE a.day > (SELECT min(day) FROM d)),
+        r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY rise DESC, project, page) AS rank FROM t)
+        SELECT day, CAST(rank AS INTEGER) AS rank, project, page, views, prev_views, rise FROM r WHERE rank <= 20""",
+    "page_running_views": """
+        WITH d AS (SELECT CAST(hour AS DATE) AS day, project, page, sum(views) AS views FROM hourly GROUP BY ALL)
+        SELECT project, page, day, views,
+               sum(views) OVER (PARTITION BY project, page ORDER BY day ROWS UNBOUNDED PRECEDING) AS running_views,
+               sum(views) OVER (PARTITION BY project, page ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS week_views
+        FROM d""",
+    "project_hour_grid": """
+        WITH hrs AS (SELECT unnest(generate_series((SELECT min(hour) FROM hourly), (SELECT max(hour) FROM hourly), INTERVAL 1 HOUR)) AS hour),
+        agg AS (SELECT project, hour, sum(views) AS views, count(*) AS rows FROM hourly GROUP BY ALL)
+        SELECT p.project, g.hour, CAST(coalesce(a.views, 0) AS BIGINT) AS views, CAST(coalesce(a.rows, 0) AS BIGINT) AS rows
+        FROM wiki_projects p CROSS JOIN hrs g LEFT JOIN agg a ON a.project = p.project AND a.hour = g.hour""",
+    "pagecount_unknown_projects": """
+        SELECT project, count(*) AS rows, sum(views) AS views FROM hourly
+        WHERE project NOT IN (SELECT project FROM wiki_projects) GROUP BY project""",
+    "page_hour_profile": """
+        WITH h AS (SELECT project, CAST(hour(hour) AS INTEGER) AS hour_of_day, sum(views) AS views FROM hourly GROUP BY ALL HAVING sum(views) > 0)
+        SELECT project, hour_of_day, views, views / sum(views) OVER (PARTITION BY project) AS share FROM h""",
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+@pytest.mark.parametrize("which", ["odd", "sf01"])
+def test_reports_match_sql_over_brute_hourly_counts(spark, request, which, name):
+    d = request.getfixturevalue(which)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.register("hourly", brute.hourly_counts(d))
+    con.execute(f"CREATE VIEW wiki_projects AS SELECT * FROM read_parquet('{d}/wiki_projects.parquet')")
+    expect = con.execute(REPORTS[name]).df()
+    got = spark_frame(getattr(pc, name)(spark, d))
+    assert len(got) > 0
+    assert_same_rows(got, expect)
