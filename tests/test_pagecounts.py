@@ -139,3 +139,41 @@ def test_reports_match_sql_over_brute_hourly_counts(spark, request, which, name)
     got = spark_frame(getattr(pc, name)(spark, d))
     assert len(got) > 0
     assert_same_rows(got, expect)
+
+
+@pytest.mark.parametrize("which", ["odd", "sf01"])
+def test_totals_titles_and_distinct_pages(spark, request, which):
+    import pandas as pd
+
+    d = request.getfixturevalue(which)
+    raw = pd.read_parquet(f"{d}/pagecount_lines.parquet")
+    distinct = raw.drop_duplicates(["file_name", "line_no"])
+    parsed = [brute.parse(x) for x in distinct["line"]]
+    valid = [p for p in parsed if p is not None]
+    hours = [brute.file_hour(n) for n in raw["file_name"]]
+    total = pc.pagecount_totals(spark, d).first().asDict()
+    assert total == {
+        "lines": len(raw),
+        "distinct_lines": len(distinct),
+        "valid_lines": len(valid),
+        "invalid_lines": len(distinct) - len(valid),
+        "views": sum(p[2] for p in valid),
+        "bytes": sum(p[3] for p in valid),
+        "files": raw["file_name"].nunique(),
+        "first_hour": min(hours),
+        "last_hour": max(hours),
+    }
+    titles = {r["raw"]: (r["page"], r["display"], r["namespace"]) for r in pc.page_title_decode(spark, d).collect()}
+    namespaces = {"Special", "File", "Category", "Talk", "User", "Template"}
+    expect = {}
+    for p in valid:
+        page = brute.decode_title(p[1])
+        head = page.split(":", 1)[0] if ":" in page else ""
+        expect[p[1]] = (page, page.replace("_", " "), head if head in namespaces else "")
+    assert titles == expect
+    hourly = brute.hourly_counts(d)
+    hourly["day"] = hourly["hour"].dt.date
+    exact = hourly.groupby(["project", "day"])["page"].nunique().to_dict()
+    got = {(r["project"], r["day"]): (r["pages_approx"], r["pages_exact"]) for r in pc.distinct_pages_approx(spark, d).collect()}
+    assert {k: v[1] for k, v in got.items()} == exact
+    assert all(abs(a - e) <= 0.1 * e for a, e in got.values())
