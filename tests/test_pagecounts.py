@@ -1,4 +1,6 @@
+import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import pagecounts as pc
@@ -7,7 +9,7 @@ from tests.compare import assert_same_rows, spark_frame
 
 
 def test_decode_rules(spark):
-    raw = ["Main_Page", "%E6%B5%B7", "a+b", "%ZZ%E6%B5%B7", "%E6%B5", "%FF", "abc%", "%2B", "�%EF%BF%BD", "x%e6%b5%b7"]
+    raw = ["Main_Page", "%E6%B5%B7", "a+b", "%ZZ%E6%B5%B7", "%E6%B5", "%FF", "abc%", "%2B", "\ufffd%EF%BF%BD", "x%e6%b5%b7"]
     df = spark.createDataFrame([(r,) for r in raw], "t string")
     got = [r[0] for r in df.select(pc.percent_decode("t")).collect()]
     assert got == [brute.decode_title(r) for r in raw]
@@ -81,11 +83,6 @@ def test_day_read_prunes_and_dynamic_overwrite(spark, odd):
     assert after.filter(F.col("date") == F.lit(day)).agg(F.sum("views")).first()[0] == 2 * int(expect["views"].sum())
 
 
-import duckdb
-import pytest
-
-from tests.compare import duck_frame
-
 REPORTS = {
     "page_daily_views": """
         SELECT CAST(hour AS DATE) AS day, project, page, CAST(sum(views) AS BIGINT) AS views,
