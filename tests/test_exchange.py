@@ -29,7 +29,7 @@ def test_round_trips(spark, request, which):
 
 def test_csv_keeps_blank_null_and_odd_text(spark):
     # Made-up comments that stress quoting, blanks and line breaks.
-    rows = [(1, None), (2, ""), (3, "   "), (4, "　"), (5, 'say "hi", ok!'), (6, "two\nlines"), (7, "back\\slash\\"), (8, " edge ")]
+    rows = [(1, None), (2, ""), (3, "   "), (4, "\u3000"), (5, 'say "hi", ok!'), (6, "two\nlines"), (7, "back\\slash\\"), (8, " edge ")]
     df = spark.createDataFrame(rows, "id bigint, comment string")
     path = scratch_path(spark, "test-csv")
     formats.csv_write(df, path)

@@ -16,10 +16,10 @@ def test_word_count_sum_is_token_count(spark, odd):
 
 
 def test_word_rules_on_built_rows(spark):
-    rows = [("to be or",), ("not  to\tbe",), ("To be,",), ("",), (None,), ("a　b c d",)]
+    rows = [("to be or",), ("not  to\tbe",), ("To be,",), ("",), (None,), ("a\u3000b c\u00a0d",)]
     df = spark.createDataFrame(rows, "line string")
     got = {r["word"]: r["n"] for r in notes.count_words(df).collect()}
-    assert got == {"to": 2, "be": 2, "or": 1, "not": 1, "To": 1, "be,": 1, "a　b": 1, "c d": 1}
+    assert got == {"to": 2, "be": 2, "or": 1, "not": 1, "To": 1, "be,": 1, "a\u3000b": 1, "c\u00a0d": 1}
 
 
 def test_top_words(spark, sf01):
@@ -44,7 +44,7 @@ def test_keyed_sample(spark, sf01):
 
 def test_sentences_on_built_rows(spark):
     df = spark.createDataFrame(
-        [(1, 1, " Hi there. How? 　ok。 next！ tail "), (1, 2, None), (1, 3, "  . "), (2, 1, "no mark")],
+        [(1, 1, " Hi there. How? \u3000ok。 next！ tail "), (1, 2, None), (1, 3, "  . "), (2, 1, "no mark")],
         "note_id bigint, line_no int, line string",
     )
     from tessera.functions.text import sentences
