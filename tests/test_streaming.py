@@ -216,3 +216,24 @@ def test_client_state_survives_restart(spark, odd):
         last = g.iloc[-1]
         rows.append((cid, len(g), g["event_time"].min(), g["event_time"].max(), last["project"], last["page"], g["project"].nunique(), int((g["action"] == "edit").sum())))
     assert_same_rows(got, pd.DataFrame(rows, columns=got.columns).astype(object))
+
+
+def test_progress_listener_collects_events(spark, odd):
+    import time
+
+    from tessera.streaming.progress import ProgressLog, progress_report, progress_table
+
+    listener = ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        out = scratch_path(spark, "test-listener")
+        lines = file_stream(spark, odd, NOTE_SCHEMA, glob="note_lines.parquet")
+        run_to_end(start_word_count(lines, f"{out}/counts", f"{out}/ck"))
+        deadline = time.time() + 30
+        while not listener.events and time.time() < deadline:
+            time.sleep(0.5)
+    finally:
+        spark.streams.removeListener(listener)
+    assert listener.events
+    report = progress_report(progress_table(spark, listener.events)).collect()
+    assert len(report) == 1 and report[0]["input_rows"] > 0
