@@ -15,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,7 +156,7 @@ class Vocabulary:
         """The bytes that each list of token ids stands for."""
         flat = ids.flatten().to_numpy(zero_copy_only=False)
         made = np.concatenate([[0], np.cumsum(self.lengths[flat])])
-        counts = pa.compute.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
+        counts = pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
         offsets = made[np.concatenate([[0], np.cumsum(counts)])]
         parts = []
         for start in range(0, len(flat), 1 << 20):

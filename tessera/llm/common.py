@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def slices(text: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of a text column with about ``limit`` bytes each, whole texts at least."""
     start, held = 0, 0
-    for i, size in enumerate(pa.compute.binary_length(text).fill_null(0).to_pylist()):
+    for i, size in enumerate(pc.binary_length(text).fill_null(0).to_pylist()):
         if held and held + size > limit:
             yield text.slice(start, i - start)
             start, held = i, 0
