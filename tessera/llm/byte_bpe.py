@@ -198,7 +198,8 @@ def encoded(text: Column, ranks: bytes) -> Column:
     def encode(text: pa.Array) -> pa.Array:
         return vocabulary(ranks).encode(text)
 
-    return encode(text)
+    # Marked so that Spark runs it once even where several columns are made from the ids.
+    return encode.asNondeterministic()(text)
 
 
 def decoded(ids: Column, ranks: bytes) -> Column:
