@@ -11,6 +11,7 @@ one size are merged side by side in numpy, each with a tree of its own.
 from __future__ import annotations
 
 import base64
+import os
 from itertools import chain
 
 import numpy as np
@@ -183,6 +184,11 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
+def default_rank_file() -> str:
+    """The 50,000-token rank file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def vocabulary(ranks: bytes) -> Vocabulary:
     """The worker's copy of a rank table, built once per process."""
     key = hash(ranks)
@@ -217,9 +223,10 @@ def tokenize(docs: DataFrame, rank_file: str) -> DataFrame:
     return docs.withColumn("ids", encoded(F.col("text"), read_ranks(rank_file)))
 
 
-def token_digests(spark: SparkSession, data_dir: str, rank_file: str) -> DataFrame:
+def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    rank_file = rank_file or default_rank_file()
     tokens = tokenize(docs, rank_file).select("doc_id", "ids")
     back = tokens.withColumn("bytes", decoded(F.col("ids"), read_ranks(rank_file)))
     return back.select(
