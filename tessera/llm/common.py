@@ -55,13 +55,13 @@ def sampled_passages(
 def numbered(df: DataFrame, key: str, spread: Column, name: str, rows_per_task: int = 100_000) -> DataFrame:
     """Number the rows of each ``key`` from 0 without gaps, in an order that ``spread`` decides.
 
-    ``spread`` is a hash of the row. Each key is cut into as many buckets as
-    its size asks for; a row's number is its place in its bucket plus the
+    ``spread`` is a hash of the row. Each key is cut into a bucket per shuffle
+    partition, or more for very large tables; a row's number is its place in its bucket plus the
     sizes of the buckets before it, so a key with a third of all rows is
     numbered by many tasks.
     """
-    total = df.count()
-    buckets = max(1, -(-total // rows_per_task))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, -(-df.count() // rows_per_task))
     rows = df.withColumn("_spread", spread).withColumn("_bucket", F.pmod("_spread", F.lit(buckets)))
     sizes = rows.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = F.sum("_size").over(Window.partitionBy(key).orderBy("_bucket")) - F.col("_size")
