@@ -36,7 +36,7 @@ from tessera.tables import read_table
 #: Groups of the points that travel with the blocks, and of those that are made to verify a family.
 GROUPS, FINE_GROUPS = 32, 256
 #: Documents that one verifying task compares at most with each other, as two chunks of a family.
-CHUNK = 512
+CHUNK = 128
 #: A block beyond this many documents connects all of them without looking at their points.
 LARGE_BLOCK = 4096
 _FULL = np.iinfo(np.uint16).max
