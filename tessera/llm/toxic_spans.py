@@ -125,6 +125,8 @@ READING = pa.struct(
 def _offsets(plain: str, marked: list[tuple[int, float]]) -> list[dict]:
     """Where the marked words stand; neighbours form one span with their highest probability."""
     places = [m.span() for m in regex.finditer(r"\S+", plain)]
+    if plain[:1].isspace():  # splitting puts an empty word before leading space
+        places.insert(0, (0, 0))
     spans: list[dict] = []
     last = -2
     for word, probability in marked:
