@@ -29,7 +29,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 NONE = np.int64(1) << 62
 #: Encoded pieces that a worker remembers; beyond it, it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 _vocabularies: dict[int, "Vocabulary"] = {}
 
