@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -33,7 +34,7 @@ from tessera.tables import read_table
 
 log = logging.getLogger(__name__)
 
-SPLIT_TIME = dt.datetime(2023, 7, 1)
+SPLIT_TIME = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
 SEED = 42
 
 
@@ -94,13 +95,16 @@ def review_stages(num_features: int = 1 << 18) -> list:
 
 
 def without_summaries(model: PipelineModel) -> PipelineModel:
-    """The same fitted pipeline with its models' training summaries left behind.
+    """The fitted pipeline without its models' training summaries.
 
     A training summary keeps a reference to the session; once the session has
     observed metrics, that reference cannot be serialized into prediction
-    tasks. A model's copy carries no summary and predicts identically.
+    tasks. Predictions do not need it.
     """
-    return PipelineModel([stage.copy() if hasattr(stage, "hasSummary") else stage for stage in model.stages])
+    for stage in model.stages:
+        if getattr(stage, "hasSummary", False):
+            stage._java_obj.setSummary(SparkContext._active_spark_context._jvm.scala.Option.apply(None))
+    return model
 
 
 def comment_star_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +132,7 @@ def comment_model_persist(spark: SparkSession, data_dir: str) -> DataFrame:
     before = fitted.transform(test).select("rating_id", "label", F.col("prediction").cast("int").alias("prediction_before"))
     # A new session (own catalog and settings) reads the rows again and loads the saved pipeline.
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.read().session(fresh).load(path)
     fresh_test = review_rows(fresh, data_dir).filter(is_test_review())
     after = reloaded.transform(fresh_test).select("rating_id", F.col("prediction").cast("int").alias("prediction_after"))
     return before.join(after, "rating_id")

@@ -59,7 +59,8 @@ LIMIT 20
 def note_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per note: author, lines, blank lines, words and characters."""
     lines = read_table(spark, data_dir, "note_lines", "note_id", "author_id", "line")
-    words = F.coalesce(F.size(word_tokens("line")), F.lit(0))
+    # The size of a null array is null or -1, as the session's ANSI setting has it.
+    words = F.when(F.col("line").isNotNull(), F.size(word_tokens("line"))).otherwise(0)
     per_line = lines.select(
         "note_id",
         "author_id",

@@ -58,8 +58,8 @@ SELECT user_id, movie_id, rating_id, stars, rated_at, comment FROM (
 def recent_high_ratings(
     spark: SparkSession,
     data_dir: str,
-    start: dt.datetime = dt.datetime(2023, 1, 1),
-    end: dt.datetime = dt.datetime(2023, 4, 1),
+    start: dt.datetime = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc),
+    end: dt.datetime = dt.datetime(2023, 4, 1, tzinfo=dt.timezone.utc),
 ) -> DataFrame:
     """Ratings of four or five stars with start <= rated_at < end (UTC); filters reach the scan."""
     ratings = read_table(spark, data_dir, "movie_ratings")
@@ -144,7 +144,8 @@ FROM movies m LEFT JOIN p USING (movie_id)
 def movies_without_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue movies that occur in no rating row."""
     movies = _catalogue(spark, data_dir, "movie_id", "title", "release_year")
-    rated = read_table(spark, data_dir, "movie_ratings", "movie_id")
+    # Distinct first: map tasks then send a popular movie's id once, not once per rating.
+    rated = read_table(spark, data_dir, "movie_ratings", "movie_id").distinct()
     return movies.join(rated, "movie_id", "left_anti")
 
 
@@ -324,13 +325,14 @@ SELECT row_number() OVER (ORDER BY city ASC NULLS LAST, joined_at DESC NULLS LAS
 
 def _yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = read_table(spark, data_dir, "movie_ratings", "user_id", "rated_at")
-    year = F.year("rated_at")
+    start, turn, end = (F.lit(dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc)) for year in (2022, 2023, 2024))
+    rated_at = F.col("rated_at")
     return (
-        ratings.filter(year.isin(2022, 2023))
+        ratings.filter((rated_at >= start) & (rated_at < end))
         .groupBy("user_id")
         .agg(
-            F.count(F.when(year == 2022, 1)).alias("ratings_2022"),
-            F.count(F.when(year == 2023, 1)).alias("ratings_2023"),
+            F.count(F.when(rated_at < turn, 1)).alias("ratings_2022"),
+            F.count(F.when(rated_at >= turn, 1)).alias("ratings_2023"),
         )
     )
 

@@ -73,9 +73,18 @@ def local_path(path: str) -> str:
     raise ValueError(f"{path} is not on a local or mounted filesystem")
 
 
+def _filesystem(spark: SparkSession, path: str) -> tuple:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any filesystem Spark can reach (local, HDFS, object stores)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _filesystem(spark, path)
     return bool(fs.exists(hadoop_path))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any filesystem Spark can reach."""
+    fs, hadoop_path = _filesystem(spark, path)
+    return bool(fs.getFileStatus(hadoop_path).isDirectory())

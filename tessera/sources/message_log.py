@@ -73,6 +73,7 @@ def _status(parsed: Column, event_ts: Column) -> Column:
     payload = parsed["p"]
     fields_ok = (
         payload["_corrupt"].isNull()
+        & parsed["text_fields"]
         & payload["req_id"].isNotNull()
         & payload["client_id"].isNotNull()
         & event_ts.isNotNull()
@@ -89,6 +90,21 @@ def _status(parsed: Column, event_ts: Column) -> Column:
     )
 
 
+def _is_object(text: Column, value: Column) -> Column:
+    """Whether the text is one JSON object and nothing after it."""
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT") & F.rtrim(text).endswith("}"), F.lit(False))
+
+
+def _text_fields(value: Column) -> Column:
+    """Whether project and page are JSON strings, and agent is one where it is given.
+
+    Reading the fields as text alone would also take numbers and objects.
+    """
+    kinds = {f: F.schema_of_variant(F.try_variant_get(value, f"$.{f}", "variant")) for f in ("project", "page", "agent")}
+    named = (kinds["project"] == "STRING") & (kinds["page"] == "STRING")
+    return F.coalesce(named & F.coalesce(kinds["agent"].isin("STRING", "VOID"), F.lit(True)), F.lit(False))
+
+
 def classify_messages(log: DataFrame) -> DataFrame:
     """Attach ``status`` (valid, null_value, not_json, bad_fields) and the decoded fields.
 
@@ -101,10 +117,12 @@ def classify_messages(log: DataFrame) -> DataFrame:
     once.
     """
     text = F.col("value").cast("string")
+    value = F.try_parse_json(text)
     parsed = F.struct(
         text.isNull().alias("null_value"),
         F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("is_text"),
-        F.json_object_keys(text).isNotNull().alias("is_object"),
+        _is_object(text, value).alias("is_object"),
+        _text_fields(value).alias("text_fields"),
         F.from_json(text, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}).alias("p"),
     )
     staged = log.select(

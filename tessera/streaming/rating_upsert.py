@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators.joins import lookup_join
 from tessera.plans.ratings import CURRENT_COLUMNS, current_ratings_of
 from tessera.session import path_exists, scratch_path, use_utc
-from tessera.streaming.common import batch_folder, file_stream, run_to_end
+from tessera.streaming.common import batch_folder, run_to_end
+from tessera.tables import table_stream
 
 RATING_SCHEMA = T.StructType(
     [
@@ -102,6 +103,6 @@ def rating_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ratings of ``data_dir`` into the current-ratings table and return it."""
     use_utc(spark)
     out_dir = scratch_path(spark, "rating-upsert")
-    ratings = file_stream(spark, data_dir, RATING_SCHEMA, glob="movie_ratings.parquet")
+    ratings = table_stream(spark, data_dir, "movie_ratings", RATING_SCHEMA)
     run_to_end(start_upsert(ratings, f"{out_dir}/table", f"{out_dir}/_checkpoint"))
     return current_table(spark, f"{out_dir}/table")

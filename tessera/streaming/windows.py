@@ -119,7 +119,7 @@ def start_sessions(
     out_dir: str,
     checkpoint: str,
     gap: str = "30 minutes",
-    delay: str = "1 hour",
+    delay: str = "6 hours",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Client sessions as streaming session windows, each emitted once the watermark passes its end.

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.plans.notes import count_words
 from tessera.session import scratch_path, use_utc
-from tessera.streaming.common import file_stream, latest_per_key, read_batches, run_to_end, write_each_batch
+from tessera.streaming.common import latest_per_key, read_batches, run_to_end, write_each_batch
+from tessera.tables import table_stream
 
 NOTE_SCHEMA = T.StructType(
     [
@@ -47,6 +48,6 @@ def note_stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the note lines of ``data_dir`` through the running word count; return the final counts."""
     use_utc(spark)
     out_dir = scratch_path(spark, "note-word-stream")
-    lines = file_stream(spark, data_dir, NOTE_SCHEMA, glob="note_lines.parquet")
+    lines = table_stream(spark, data_dir, "note_lines", NOTE_SCHEMA)
     run_to_end(start_word_count(lines, f"{out_dir}/counts", f"{out_dir}/_checkpoint"))
     return current_counts(spark, f"{out_dir}/counts")

@@ -103,5 +103,6 @@ def test_models_predict_after_observed_metrics(spark, odd):
     seen = Observation("rows")
     spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).collect()
     assert seen.get["n"] == 5
-    assert models.comment_star_classifier(spark, odd).count() > 0
-    assert models.video_views_regression(spark, odd).count() > 0
+    assert len(models.comment_star_classifier(spark, odd).collect()) > 0
+    assert len(models.comment_model_persist(spark, odd).collect()) > 0
+    assert len(models.video_views_regression(spark, odd).collect()) > 0

@@ -1,8 +1,11 @@
 import datetime as dt
 import glob
+import importlib
+import json
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import notes, ratings, views
@@ -158,7 +161,7 @@ def test_progress_report(spark, odd):
 def test_session_stream_matches_batch_sessions(spark, odd):
     got = view_jobs.view_session_stream(spark, odd).toPandas()
     batch = views.client_sessions(spark, odd).toPandas()
-    final_wm = brute.requests(odd)["event_time"].max() - pd.Timedelta(hours=1)
+    final_wm = brute.requests(odd)["event_time"].max() - pd.Timedelta(hours=6)
     closed = batch[batch["session_end"] <= final_wm]
     merged = closed.merge(got, on=["client_id", "session_start"], how="outer", indicator=True)
     assert (merged["_merge"] == "both").all() and len(closed) > 0
@@ -237,3 +240,62 @@ def test_progress_listener_collects_events(spark, odd):
     assert listener.events
     report = progress_report(progress_table(spark, listener.events)).collect()
     assert len(report) == 1 and report[0]["input_rows"] > 0
+
+
+@pytest.mark.parametrize(
+    "table, job",
+    [
+        ("note_lines", "word_count.note_stream_word_count"),
+        ("movie_ratings", "rating_upsert.rating_stream_upsert"),
+        ("view_messages", "ingest.view_message_ingest"),
+        ("view_messages", "view_jobs.view_dedup_stream"),
+        ("view_messages", "view_jobs.view_stream_enrich"),
+    ],
+)
+def test_a_table_of_part_files_streams_like_one_file(spark, sf001, table, job):
+    module, name = job.split(".")
+    run = getattr(importlib.import_module(f"tessera.streaming.{module}"), name)
+    parts = scratch_path(spark, "part-files")
+    for other in {table, "wiki_projects"}:
+        spark.read.parquet(f"{sf001}/{other}.parquet").repartition(3).write.parquet(f"{parts}/{other}.parquet")
+    whole, split = run(spark, sf001), run(spark, parts)
+    assert whole.count() > 0
+    assert whole.exceptAll(split).isEmpty() and split.exceptAll(whole).isEmpty()
+
+
+def _requests(partition, offsets, hour):
+    """Log records made up for the test: one request per offset."""
+    for offset in offsets:
+        at = dt.datetime(2024, 3, 1, hour, tzinfo=dt.timezone.utc)
+        body = {
+            "req_id": partition * 1000 + offset, "event_time": at.strftime("%Y-%m-%dT%H:%M:%SZ"), "project": "en",
+            "page": "A", "action": "view", "client_id": 1, "bytes": 1, "agent": "x",
+        }
+        yield None, json.dumps(body).encode(), "pageviews", partition, offset, at, 1
+
+
+def test_records_arriving_out_of_offset_order_are_kept(spark):
+    from tessera.sources import message_log as ml
+    from tessera.streaming.ingest import read_ingested, start_ingest, stream_log
+
+    out = scratch_path(spark, "offset-order")
+    batches = [spark.createDataFrame(list(_requests(0, r, 5)), ml.MESSAGE_SCHEMA) for r in (range(10, 20), range(12))]
+    write_ordered(spark, batches, f"{out}/src")
+    run_to_end(start_ingest(stream_log(spark, f"{out}/src", max_files=1), f"{out}/t", f"{out}/ck"))
+    assert sorted(r["offset"] for r in read_ingested(spark, f"{out}/t").collect()) == list(range(20))
+
+
+def test_requests_of_a_lagging_partition_are_kept(spark):
+    from tessera.sources import message_log as ml
+    from tessera.streaming import dedup
+    from tessera.streaming.ingest import stream_log
+    from tessera.streaming.view_jobs import decoded_stream, request_stream
+
+    out = scratch_path(spark, "lagging-partition")
+    hours = [(0, 9), (1, 5), (0, 10), (1, 6)]
+    rows = [list(_requests(p, range(10 * i, 10 * i + 10), hour)) for i, (p, hour) in enumerate(hours)]
+    write_ordered(spark, [spark.createDataFrame(r, ml.MESSAGE_SCHEMA) for r in rows], f"{out}/src")
+    run_to_end(dedup.start_dedup(decoded_stream(stream_log(spark, f"{out}/src", max_files=1)), f"{out}/d", f"{out}/ck"))
+    stream = request_stream(spark, f"{out}/d/rows").writeStream.format("parquet").option("path", f"{out}/seen")
+    run_to_end(stream.option("checkpointLocation", f"{out}/ck2").trigger(availableNow=True).start())
+    assert spark.read.parquet(f"{out}/seen").select("req_id").distinct().count() == 40

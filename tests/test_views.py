@@ -144,3 +144,23 @@ def test_delay_quantiles_within_rank_error(spark, odd):
         for q, v in ((0.5, row["p50"]), (0.9, row["p90"]), (0.99, row["p99"])):
             ranks = [i + 1 for i, x in enumerate(vals) if abs(x - v) < 1e-6]
             assert any(abs(r - q * n) <= max(1, 0.01 * n) + 1 for r in ranks)
+
+
+def test_records_with_wrong_json_types_are_quarantined(spark):
+    """Broken records made up for the test: each differs from the valid one in one place."""
+    from tessera.sources import message_log as ml
+
+    good = '{"req_id":1,"event_time":"2024-03-01T00:00:00Z","project":"en","page":"A","action":"view","client_id":1,"bytes":1,"agent":"x"}'
+    values = {
+        good: "valid",
+        good.replace(',"agent":"x"', ""): "valid",
+        good.replace('"project":"en"', '"project":5'): "bad_fields",
+        good.replace('"page":"A"', '"page":{"a":1}'): "bad_fields",
+        good.replace('"agent":"x"', '"agent":7'): "bad_fields",
+        good.replace('"', "'"): "not_json",
+        good + " tail": "not_json",
+        "[1]": "not_json",
+    }
+    rows = [(None, v.encode(), "pageviews", 0, i, None, 1) for i, v in enumerate(values)]
+    found = ml.classify_messages(spark.createDataFrame(rows, ml.MESSAGE_SCHEMA)).select("offset", "status").collect()
+    assert [s for _, s in sorted((r["offset"], r["status"]) for r in found)] == list(values.values())
