@@ -350,3 +350,19 @@ def page_title_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         F.replace(page, F.lit("_"), F.lit(" ")).alias("display"),
         F.coalesce(namespace, F.lit("")).alias("namespace"),
     )
+
+
+def project_language_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's views and its share of all views, per day.
+
+    Mobile and sister projects count for their language. Projects without a
+    language and unknown project codes form one group with a null language.
+    """
+    projects = read_table(spark, data_dir, "wiki_projects", "project", "language")
+    per_project = hourly_counts(spark, data_dir).groupBy(F.to_date("hour").alias("day"), "project").agg(F.sum("views").alias("views"))
+    spoken = lookup_join(per_project, projects, "project", "left")
+    per_language = spoken.groupBy("day", "language").agg(F.sum("views").alias("views"))
+    # The window sees one row per day and language.
+    total = F.sum("views").over(Window.partitionBy("day"))
+    share = F.when(total > 0, F.col("views") / total)
+    return per_language.select("day", "language", "views", share.alias("share"))

@@ -306,3 +306,32 @@ r AS (SELECT *, row_number() OVER (PARTITION BY uploader ORDER BY views DESC, vi
       FROM latest WHERE uploader IS NOT NULL)
 SELECT uploader, CAST(rank AS INTEGER) AS rank, video_id, views, category FROM r WHERE rank <= 3
 """
+
+
+def uploader_growth_leaders(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Per crawl, the ``k`` uploaders whose videos gained most views since each video's previous crawl.
+
+    A video's first crawl does not count, so newly found videos are no growth.
+    """
+    crawls = read_table(spark, data_dir, "video_crawls", "video_id", "crawl_date", "uploader", "views")
+    before = F.lag("views").over(Window.partitionBy("video_id").orderBy("crawl_date"))
+    known = crawls.dropDuplicates(["video_id", "crawl_date"]).withColumn("before", before)
+    summed = (
+        known.filter(F.col("before").isNotNull() & F.col("uploader").isNotNull())
+        .groupBy("crawl_date", "uploader")
+        .agg(F.sum("views").alias("views"), F.sum("before").alias("prev_views"))
+        .withColumn("growth", F.col("views") - F.col("prev_views"))
+        .filter("growth > 0")
+    )
+    ranked = top_n(summed, ["crawl_date"], [F.col("growth").desc(), F.col("uploader").asc()], k)
+    return ranked.select("crawl_date", "rank", "uploader", "views", "prev_views", "growth")
+
+
+UPLOADER_GROWTH_LEADERS_SQL = """
+WITH c AS (SELECT DISTINCT video_id, crawl_date, uploader, views FROM video_crawls),
+l AS (SELECT *, lag(views) OVER (PARTITION BY video_id ORDER BY crawl_date) AS before FROM c),
+u AS (SELECT crawl_date, uploader, CAST(sum(views) AS BIGINT) AS views, CAST(sum(before) AS BIGINT) AS prev_views
+  FROM l WHERE before IS NOT NULL AND uploader IS NOT NULL GROUP BY ALL HAVING sum(views) > sum(before)),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY crawl_date ORDER BY views - prev_views DESC, uploader) AS INTEGER) AS rank FROM u)
+SELECT crawl_date, rank, uploader, views, prev_views, views - prev_views AS growth FROM r WHERE rank <= 20
+"""

@@ -174,3 +174,17 @@ def test_totals_titles_and_distinct_pages(spark, request, which):
     got = {(r["project"], r["day"]): (r["pages_approx"], r["pages_exact"]) for r in pc.distinct_pages_approx(spark, d).collect()}
     assert {k: v[1] for k, v in got.items()} == exact
     assert all(abs(a - e) <= 0.1 * e for a, e in got.values())
+
+
+def test_language_shares_equal_sums_over_hourly_counts(spark, odd):
+    hourly = brute.hourly_counts(odd)
+    projects = pd.read_parquet(f"{odd}/wiki_projects.parquet").set_index("project")["language"].to_dict()
+    hourly["day"] = pd.to_datetime(hourly["hour"]).dt.date
+    hourly["language"] = [projects.get(p) or "" for p in hourly["project"]]
+    want = hourly.groupby(["day", "language"])["views"].sum()
+    totals = hourly.groupby("day")["views"].sum()
+    got = pc.project_language_share(spark, odd).collect()
+    assert len(got) == len(want)
+    for row in got:
+        assert row["views"] == want[row["day"], row["language"] or ""]
+        assert abs(row["share"] - row["views"] / totals[row["day"]]) < 1e-12

@@ -14,6 +14,7 @@ CASES = [
     (v.video_length_bands, v.VIDEO_LENGTH_BANDS_SQL),
     (v.video_related_summary, v.VIDEO_RELATED_SUMMARY_SQL),
     (v.uploader_top_videos, v.UPLOADER_TOP_VIDEOS_SQL),
+    (v.uploader_growth_leaders, v.UPLOADER_GROWTH_LEADERS_SQL),
 ]
 
 
