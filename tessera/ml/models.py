@@ -19,7 +19,6 @@ from pyspark.ml.feature import PCA, HashingTF, IDF, OneHotEncoder, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,12 +106,19 @@ def without_summaries(model: PipelineModel) -> PipelineModel:
     return model
 
 
+def with_tokens(reviews: DataFrame) -> DataFrame:
+    return reviews.withColumn("tokens", text_tokens(clean_comment(F.col("comment"))))
+
+
+def fit_review_model(rows: DataFrame) -> PipelineModel:
+    """The review classifier, fitted on the labelled rows that are not test rows."""
+    return without_summaries(Pipeline(stages=review_stages()).fit(rows.filter(~is_test_review())))
+
+
 def comment_star_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Liked (4-5 stars) versus disliked (1-2 stars) from review text; test rows are rating_id % 5 == 0."""
-    rows = review_rows(spark, data_dir).withColumn("tokens", text_tokens(clean_comment(F.col("comment"))))
-    train, test = rows.filter(~is_test_review()), rows.filter(is_test_review())
-    model = without_summaries(Pipeline(stages=review_stages()).fit(train))
-    scored = model.transform(test)
+    rows = with_tokens(review_rows(spark, data_dir))
+    scored = fit_review_model(rows).transform(rows.filter(is_test_review()))
     return scored.select(
         "rating_id",
         "label",
@@ -121,6 +127,32 @@ def comment_star_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rating_sentiment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of liked reviews per movie region, as the review classifier reads them.
+
+    Every written review is scored, whether or not its stars are clear.
+    ``test_rows`` and ``test_hits`` tell how often the classifier was right on
+    labelled reviews that it was not fitted on. Reviews of unknown movies
+    count under a null region.
+    """
+    model = fit_review_model(with_tokens(review_rows(spark, data_dir)))
+    reviews = read_table(spark, data_dir, "movie_ratings", "rating_id", "movie_id", "stars", "rated_at", "comment")
+    scored = model.transform(with_tokens(reviews.filter(has_content("comment"))))
+    liked = F.col("prediction").cast("int")
+    is_test = F.col("stars").isin(1, 2, 4, 5) & is_test_review()
+    per_movie = scored.groupBy(F.trunc("rated_at", "month").alias("month"), "movie_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum(liked).alias("liked"),
+        F.count(F.when(is_test, 1)).alias("test_rows"),
+        F.count(F.when(is_test & ((F.col("stars") >= 4).cast("int") == liked), 1)).alias("test_hits"),
+    )
+    placed = lookup_join(per_movie, read_table(spark, data_dir, "movies", "movie_id", "region"), "movie_id", "left")
+    sums = [F.sum(c).alias(c) for c in ("reviews", "liked", "test_rows", "test_hits")]
+    drift = placed.groupBy("month", "region").agg(*sums)
+    share = (F.col("liked") / F.col("reviews")).alias("liked_share")
+    return drift.select("month", "region", "reviews", "liked", share, "test_rows", "test_hits")
+
+
 def comment_model_persist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a review pipeline with a custom cleaning stage, save it, reload it in a new session, apply both."""
     rows = review_rows(spark, data_dir)
@@ -287,27 +319,28 @@ FROM p
 """
 
 
+def fold_rmse(rows: DataFrame, fold: int, rank: int, reg: float) -> float:
+    """RMSE on one fold of a model fitted on the others, whose mean it is offset by."""
+    fit_on, held = rows.filter(F.col("fold") != fold), rows.filter(F.col("fold") == fold)
+    mean = fit_on.agg(F.avg("rating")).first()[0]
+    # Offsets shift labels and predictions alike, so the RMSE is that of the stars.
+    return rmse(als(rank, reg).fit(centred(fit_on, mean)).transform(centred(held, mean)))
+
+
 def recommender_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold cross-validation (fold = rating_id mod 3) over ALS rank and regularisation.
 
-    ``CrossValidator`` refits the chosen setting on all training rows
-    (``bestModel``); rows whose user or movie is unseen in a fold's fit are
-    dropped from its score.
+    The chosen setting is refitted on all training rows (``best_model``); rows
+    whose user or movie is unseen in a fold's fit are dropped from its score.
     """
     train, _ = training_and_held_out(spark, data_dir)
-    mean = train.agg(F.avg("rating")).first()[0]
-    # Offsets from the mean shift labels and predictions alike, so the RMSE is that of the stars.
-    folds = centred(train, mean).withColumn("fold", (F.col("rating_id") % 3).cast("int")).cache()
-    estimator = als()
-    grid = ParamGridBuilder().addGrid(estimator.rank, [5, 10]).addGrid(estimator.regParam, [0.01, 0.1]).build()
-    evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", seed=SEED)
-    fitted = cv.fit(folds)
-    rows = [
-        (int(params[estimator.rank]), float(params[estimator.regParam]), float(metric))
-        for params, metric in zip(grid, fitted.avgMetrics)
-    ]
-    best = min(range(len(rows)), key=lambda i: rows[i][2])
-    recommender_model_selection.best_model = fitted.bestModel
-    table = [(r, g, m, i == best) for i, (r, g, m) in enumerate(rows)]
+    rows = train.withColumn("fold", (F.col("rating_id") % 3).cast("int")).cache()
+    scores = {
+        (rank, reg): sum(fold_rmse(rows, fold, rank, reg) for fold in range(3)) / 3 for rank in (5, 10) for reg in (0.01, 0.1)
+    }
+    best = min(scores, key=scores.get)
+    mean = rows.agg(F.avg("rating")).first()[0]
+    recommender_model_selection.best_model = als(*best).fit(centred(rows, mean))
+    rows.unpersist()
+    table = [(*setting, score, setting == best) for setting, score in scores.items()]
     return spark.createDataFrame(table, "rank int, reg double, mean_rmse double, chosen boolean")

@@ -24,29 +24,31 @@ def time_bucket(ts: str, seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
 
 def with_previous(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     ts: str,
     tiebreak: str,
     carry: Sequence[str],
     prefix: str = "prev_",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Add ``prev_<c>`` for every ``c`` in ``carry``: the value on the row just before, per ``key``.
+    """Add ``prev_<c>`` for every ``c`` in ``carry``: the value on the row just before, per ``key``
+    (one column or several, none of them null).
 
     Rows are ordered by (``ts``, ``tiebreak``); ``tiebreak`` must be unique
     within a key. The first row of a key gets nulls.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     bucketed = df.withColumn("_bucket", time_bucket(ts, bucket_seconds))
-    inner = Window.partitionBy(key, "_bucket").orderBy(ts, tiebreak)
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(ts, tiebreak)
     fields = list(dict.fromkeys([ts, tiebreak, *carry]))
     # Struct comparison follows field order, so the max of a bucket is its last row.
     order_struct = F.struct(*[F.col(c) for c in fields])
     staged = bucketed.withColumn("_prev", F.lag(order_struct).over(inner))
     # Last row of every (key, bucket), then the last row of the key's previous non-empty bucket.
-    last = bucketed.groupBy(key, "_bucket").agg(F.max(order_struct).alias("_last"))
-    across = Window.partitionBy(key).orderBy("_bucket")
-    carried = last.select(key, "_bucket", F.lag("_last").over(across).alias("_carry"))
-    joined = staged.join(carried, [key, "_bucket"], "left")
+    last = bucketed.groupBy(*keys, "_bucket").agg(F.max(order_struct).alias("_last"))
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    carried = last.select(*keys, "_bucket", F.lag("_last").over(across).alias("_carry"))
+    joined = staged.join(carried, [*keys, "_bucket"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     return joined.select(*df.columns, *[prev[c].alias(f"{prefix}{c}") for c in fields])
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import code_points, sentences, word_tokens
+from tessera.functions.text import ascii_lower, code_points, sentences, word_tokens
+from tessera.operators.ranking import top_n
 from tessera.operators.sampling import keyed_sample
 from tessera.tables import read_table
 
@@ -129,3 +130,38 @@ NOTE_LINES_KEYED_SAMPLE_SQL = """
 SELECT note_id, line_no, author_id, line FROM note_lines
 WHERE ('x' || substr(md5(CAST(note_id AS VARCHAR)), 1, 8))::BIT::UBIGINT % 100 < 10
 """
+
+
+def telling_words(lines: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` words of each note with the highest tf-idf score.
+
+    Words are runs of letters, marks and numbers with ASCII letters in lower
+    case. Counts are combined before every shuffle; a word that most notes hold
+    is one row per note in the join, which adaptive execution splits.
+    """
+    words = F.regexp_extract_all(ascii_lower("line"), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+    counts = lines.select("note_id", F.explode(words).alias("word")).groupBy("note_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_notes"))
+    notes = lines.select(F.count_distinct("note_id")).scalar()
+    score = F.round(F.col("n") * F.log((notes + F.lit(1)) / (F.col("_notes") + F.lit(1))), 6)
+    scored = counts.join(holding, "word").select("note_id", "word", "n", score.alias("score"))
+    best = top_n(scored, ["note_id"], [F.col("score").desc(), F.col("word").asc()], k)
+    return best.select("note_id", "rank", "word", "n", "score")
+
+
+def note_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The five words that best tell each note from the others."""
+    return telling_words(read_table(spark, data_dir, "note_lines", "note_id", "line"), k)
+
+
+NOTE_KEYWORDS_SQL = r"""
+WITH w AS (SELECT note_id, unnest(regexp_extract_all(
+             translate(line, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[\p{L}\p{M}\p{N}]+')) AS word
+           FROM note_lines),
+c AS (SELECT note_id, word, count(*) AS n FROM w GROUP BY ALL),
+d AS (SELECT word, count(*) AS m FROM c GROUP BY word),
+s AS (SELECT note_id, word, n, round(n * ln(((SELECT count(DISTINCT note_id) FROM note_lines) + 1) / (m + 1)), 6) AS score
+      FROM c JOIN d USING (word)),
+r AS (SELECT *, row_number() OVER (PARTITION BY note_id ORDER BY score DESC, word) AS rank FROM s)
+SELECT note_id, CAST(rank AS INTEGER) AS rank, word, n, score FROM r WHERE rank <= 5
+"""

@@ -267,14 +267,15 @@ def project_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known project at every hour between the first and last hour, zeros filled in."""
     hourly = hourly_counts(spark, data_dir)
     projects = read_table(spark, data_dir, "wiki_projects", "project")
-    first_hour = hourly.select(F.min("hour")).scalar()
-    last_hour = hourly.select(F.max("hour")).scalar()
-    grid = projects.select(
-        "project", F.explode(F.sequence(first_hour, last_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour")
-    )
     per_hour = hourly.groupBy("project", "hour").agg(
         F.sum("views").alias("views"), F.count(F.lit(1)).alias("rows")
     )
+    # Copies of a line name the same hour, so the span needs no dedup of the lines.
+    lines = read_table(spark, data_dir, "pagecount_lines", "file_name", "line")
+    span = parse_lines(lines).filter(F.col("valid")).select(F.struct(F.min("hour").alias("first"), F.max("hour").alias("last"))).scalar()
+    grid = projects.select(
+        "project", F.explode(F.sequence(span["first"], span["last"], F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    )
     joined = grid.join(per_hour, ["project", "hour"], "left")
     return joined.select(
         "project",
@@ -366,3 +367,22 @@ def project_language_share(spark: SparkSession, data_dir: str) -> DataFrame:
     total = F.sum("views").over(Window.partitionBy("day"))
     share = F.when(total > 0, F.col("views") / total)
     return per_language.select("day", "language", "views", share.alias("share"))
+
+
+def above_usual(hourly: DataFrame, factor: float = 3.0, hours: int = 168) -> DataFrame:
+    """Hourly counts above ``factor`` times the page's median over the ``hours`` hours before.
+
+    Only hours with a row count towards the median; rows without any earlier
+    row in that span are left out. A page has at most one row per hour, so its
+    window stays small however busy the page is.
+    """
+    hour_number = F.floor(F.unix_seconds("hour") / 3600)
+    before = Window.partitionBy("project", "page").orderBy(hour_number).rangeBetween(-hours, -1)
+    usual = F.percentile("views", F.lit(0.5)).over(before)
+    judged = hourly.select("hour", "project", "page", "views", usual.alias("median_views"))
+    return judged.filter(F.col("views") > F.lit(factor) * F.col("median_views"))
+
+
+def page_hour_anomalies(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
+    """Hours in which a page drew far more views than in its median hour of the week before."""
+    return above_usual(hourly_counts(spark, data_dir), factor)

@@ -9,7 +9,7 @@ of them and reads only the columns it needs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import heavy_keys, lookup_join, salted_left_join
@@ -21,17 +21,17 @@ from tessera.session import scratch_path, use_utc
 from tessera.tables import table_path
 
 
-def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded rows of the view log of ``data_dir``."""
+def decoded(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Decoded rows of the view log of ``data_dir``, with all or only the named columns."""
     use_utc(spark)
-    return ml.decode_log(ml.read_log(spark, table_path(data_dir, "view_messages")))
+    return ml.decode_log(ml.read_log(spark, table_path(data_dir, "view_messages")), *columns)
 
 
-def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests of the view log of ``data_dir``: one decoded row per req_id."""
+def requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Requests of the view log of ``data_dir``: one decoded row per req_id, with all or only the named columns."""
     use_utc(spark)
     classified = ml.classify_messages(ml.read_log(spark, table_path(data_dir, "view_messages")))
-    return ml.requests_of(ml.decoded_rows(classified))
+    return ml.requests_of(ml.decoded_rows(classified), *columns)
 
 
 def offset_range_filter(starts: dict[int, int] | None, ends: dict[int, int] | None) -> Column:
@@ -108,7 +108,7 @@ def view_error_counter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_activity_top(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` busiest clients of each UTC day, with distinct pages and share of the day."""
-    reqs = requests(spark, data_dir).select(F.to_date("event_time").alias("day"), "client_id", "project", "page")
+    reqs = requests(spark, data_dir, "event_time", "client_id", "project", "page").withColumn("day", F.to_date("event_time"))
     per_page = reqs.groupBy("day", "client_id", "project", "page").agg(F.count(F.lit(1)).alias("k"))
     per_client = per_page.groupBy("day", "client_id").agg(
         F.sum("k").alias("requests"), F.count(F.lit(1)).alias("pages")
@@ -122,7 +122,7 @@ def client_activity_top(spark: SparkSession, data_dir: str, n: int = 20) -> Data
 
 def view_distinct_clients_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Approximate (HyperLogLog++) and exact distinct clients per project and day."""
-    reqs = requests(spark, data_dir).select("project", F.to_date("event_time").alias("day"), "client_id")
+    reqs = requests(spark, data_dir, "project", "event_time", "client_id").withColumn("day", F.to_date("event_time"))
     return reqs.groupBy("project", "day").agg(
         F.approx_count_distinct("client_id", rsd).alias("clients_approx"),
         F.count_distinct("client_id").alias("clients_exact"),
@@ -131,7 +131,7 @@ def view_distinct_clients_approx(spark: SparkSession, data_dir: str, rsd: float
 
 def view_delay_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile of broker delay (seconds) per broker hour, from bounded summaries."""
-    rows = decoded(spark, data_dir).select(
+    rows = decoded(spark, data_dir, "broker_ts", "event_time").select(
         F.date_trunc("hour", "broker_ts").alias("hour"),
         ((F.unix_micros("broker_ts") - F.unix_micros("event_time")) / F.lit(1e6)).alias("delay"),
     )
@@ -145,7 +145,7 @@ def view_delay_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: in
 
 def view_gap_since_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time since the same client's previous request, for every request."""
-    reqs = requests(spark, data_dir).select("req_id", "client_id", "event_time")
+    reqs = requests(spark, data_dir, "req_id", "client_id", "event_time")
     with_prev = with_previous(reqs, "client_id", "event_time", "req_id", [])
     gap = (F.unix_micros("event_time") - F.unix_micros("prev_event_time")) / F.lit(1e6)
     return with_prev.select("req_id", "client_id", "event_time", "prev_req_id", gap.alias("gap_seconds"))
@@ -153,7 +153,7 @@ def view_gap_since_previous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_action_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project and day: requests and distinct searching, viewing and editing clients."""
-    reqs = requests(spark, data_dir).select("project", F.to_date("event_time").alias("day"), "client_id", "action")
+    reqs = requests(spark, data_dir, "project", "event_time", "client_id", "action").withColumn("day", F.to_date("event_time"))
     per_client = reqs.groupBy("project", "day", "client_id").agg(
         F.count(F.lit(1)).alias("k"),
         F.max((F.col("action") == "search").cast("int")).alias("s"),
@@ -187,7 +187,7 @@ def agent_product(agent: str | Column = "agent") -> Column:
 
 def view_agent_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, clients and bytes per user-agent product, null agents grouped together."""
-    reqs = requests(spark, data_dir).select("agent", "client_id", "bytes")
+    reqs = requests(spark, data_dir, "agent", "client_id", "bytes")
     tagged = reqs.select(agent_product("agent").alias("product"), "client_id", "bytes")
     per_client = tagged.groupBy("product", "client_id").agg(
         F.count(F.lit(1)).alias("k"), F.sum("bytes").alias("b")
@@ -200,7 +200,7 @@ def view_agent_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_salted_page_join(spark: SparkSession, data_dir: str, salts: int = 16) -> DataFrame:
     """Every viewed request with its page's daily dump views; hot pages are salted over ``salts`` tasks."""
     views = (
-        requests(spark, data_dir)
+        requests(spark, data_dir, "req_id", "event_time", "project", "page", "action")
         .filter(F.col("action") == "view")
         .select("req_id", F.to_date("event_time").alias("day"), "project", "page")
     )
@@ -219,7 +219,7 @@ def pagecount_vs_stream_reconcile(spark: SparkSession, data_dir: str) -> DataFra
         "hour", "project", "page", F.col("views").alias("dump_views")
     )
     stream = (
-        requests(spark, data_dir)
+        requests(spark, data_dir, "event_time", "project", "page", "action")
         .filter(F.col("action") == "view")
         .groupBy(F.date_trunc("hour", "event_time").alias("hour"), "project", "page")
         .agg(F.count(F.lit(1)).alias("stream_views"))
@@ -266,12 +266,35 @@ def sessions_of(reqs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
 
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of each client: runs of requests separated by pauses longer than thirty minutes."""
-    return sessions_of(requests(spark, data_dir))
+    return sessions_of(requests(spark, data_dir, "client_id", "req_id", "event_time", "project", "page", "action"))
+
+
+def page_steps(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Counted steps from page to page between a client's consecutive views of one project.
+
+    A view more than ``gap_seconds`` after the one before it starts a visit;
+    its ``from_page`` is null.
+    """
+    ordered = with_previous(views, ["client_id", "project"], "event_time", "req_id", ["page"])
+    pause = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
+    source = F.when(pause <= F.lit(gap_seconds * 1_000_000), F.col("prev_page"))
+    steps = ordered.groupBy("project", source.alias("from_page"), F.col("page").alias("to_page")).agg(
+        F.count(F.lit(1)).alias("steps")
+    )
+    # The window sees one row per pair of pages, not the views.
+    leaving = F.sum("steps").over(Window.partitionBy("project", "from_page"))
+    return steps.withColumn("share", F.col("steps") / leaving)
+
+
+def page_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How readers move from page to page, and where their visits begin."""
+    views = requests(spark, data_dir, "client_id", "req_id", "event_time", "project", "page", "action")
+    return page_steps(views.filter(F.col("action") == "view").drop("action"))
 
 
 def hot_pages_per_window(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Top ``n`` pages of every hourly event-time window."""
-    reqs = requests(spark, data_dir).select("event_time", "project", "page")
+    reqs = requests(spark, data_dir, "event_time", "project", "page")
     counts = reqs.groupBy(F.date_trunc("hour", "event_time").alias("window_start"), "project", "page").agg(
         F.count(F.lit(1)).alias("requests")
     )
@@ -279,10 +302,19 @@ def hot_pages_per_window(spark: SparkSession, data_dir: str, n: int = 5) -> Data
     return top_n(counts, ["window_start"], order, n).select("window_start", "rank", "project", "page", "requests")
 
 
-def sliding_counts(reqs: DataFrame, size: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
-    """Requests and distinct clients per project in sliding event-time windows."""
-    windowed = reqs.select(F.window("event_time", size, slide).alias("w"), "project", "client_id")
-    per_client = windowed.groupBy("w", "project", "client_id").agg(F.count(F.lit(1)).alias("k"))
+def client_slots(reqs: DataFrame, slide: str = "15 minutes") -> DataFrame:
+    """Requests (``k``) per client, project and slot of ``slide``; slots start on its multiples."""
+    slot = F.window("event_time", slide).start.alias("slot")
+    return reqs.groupBy(slot, "project", "client_id").agg(F.count(F.lit(1)).alias("k"))
+
+
+def sliding_counts(slots: DataFrame, size: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+    """Requests and distinct clients per project in sliding windows, from counts per client and slot.
+
+    Counts of one client and slot may be spread over several rows.
+    """
+    windowed = slots.select(F.window("slot", size, slide).alias("w"), "project", "client_id", "k")
+    per_client = windowed.groupBy("w", "project", "client_id").agg(F.sum("k").alias("k"))
     per_window = per_client.groupBy("w", "project").agg(
         F.sum("k").alias("requests"), F.count(F.lit(1)).alias("clients")
     )
@@ -291,11 +323,6 @@ def sliding_counts(reqs: DataFrame, size: str = "1 hour", slide: str = "15 minut
     )
 
 
-def view_sliding_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour-long windows sliding every fifteen minutes: requests and distinct clients per project."""
-    return sliding_counts(requests(spark, data_dir).select("event_time", "project", "client_id"))
-
-
 def enrich_with_projects(reqs: DataFrame, projects: DataFrame) -> DataFrame:
     """Attach language, family and mobile flag of each request's project (nulls when unknown)."""
     lookup = projects.select("project", "language", "family", "mobile")

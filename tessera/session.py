@@ -88,3 +88,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any filesystem Spark can reach."""
     fs, hadoop_path = _filesystem(spark, path)
     return bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in folder ``path``; none if it does not exist."""
+    fs, hadoop_path = _filesystem(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote."""
+    fs, hadoop_path = _filesystem(spark, path)
+    fs.delete(hadoop_path, True)

@@ -177,26 +177,30 @@ def one_per_record(df: DataFrame) -> DataFrame:
     return kept.select(*[F.col(c) if c in RECORD_KEY else F.col(f"_r.{c}").alias(c) for c in df.columns])
 
 
-def decode_log(log: DataFrame) -> DataFrame:
-    """Decoded rows of a log, one per (topic, partition, offset).
+def decode_log(log: DataFrame, *columns: str) -> DataFrame:
+    """Decoded rows of a log, one per (topic, partition, offset), with all or only the named columns.
 
     The same record exported twice is one record. The dedup runs on decoded
     columns (after the raw value is dropped), which keeps the shuffle narrow.
     """
-    return one_per_record(decoded_rows(classify_messages(log)))
+    wanted = columns or DECODED_COLUMNS
+    keyed = decoded_rows(classify_messages(log)).select(*RECORD_KEY, *[c for c in wanted if c not in RECORD_KEY])
+    return one_per_record(keyed).select(*wanted)
 
 
-def requests_of(decoded: DataFrame) -> DataFrame:
-    """One row per ``req_id``: the delivery at the lowest (partition, offset).
+def requests_of(decoded: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``req_id``, with all or only the named columns: the delivery at the lowest (partition, offset).
 
     Written as a min over a struct led by (partition, offset), so the
     reduction is partial-aggregated before the shuffle and exported copies and
-    redeliveries collapse without a window over the whole log.
+    redeliveries collapse without a window over the whole log. Spark cannot
+    prune fields of that struct, so it is built from the wanted columns alone.
     """
-    rest = [c for c in DECODED_COLUMNS if c not in ("req_id", "partition", "offset")]
+    wanted = columns or DECODED_COLUMNS
+    rest = [c for c in wanted if c not in ("req_id", "partition", "offset")]
     first = F.min(F.struct("partition", "offset", *rest)).alias("_first")
     return decoded.groupBy("req_id").agg(first).select(
-        *[F.col(f"_first.{c}").alias(c) if c != "req_id" else F.col("req_id") for c in DECODED_COLUMNS]
+        *[F.col(f"_first.{c}").alias(c) if c != "req_id" else F.col("req_id") for c in wanted]
     )
 
 

@@ -1,4 +1,4 @@
-"""Shared pieces of the streaming jobs: file streams, per-batch outputs, progress capture.
+"""Shared pieces of the streaming jobs: file streams and per-batch outputs.
 
 Sinks written through ``foreachBatch`` put every micro-batch into its own
 ``batch=<id>`` folder in overwrite mode. Spark re-runs a micro-batch that did
@@ -9,7 +9,6 @@ the latest state from those folders.
 
 from __future__ import annotations
 
-import json
 import sys
 
 from pyspark import cloudpickle
@@ -51,10 +50,9 @@ def write_each_batch(out_dir: str, codec: str = "zstd"):
     return write
 
 
-def run_to_end(query: StreamingQuery) -> list[dict]:
-    """Wait for an ``availableNow`` query to finish; return its progress events as dicts."""
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to finish."""
     query.awaitTermination()
-    return [json.loads(p.json) if hasattr(p, "json") else p for p in query.recentProgress]
 
 
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -106,3 +106,12 @@ def test_models_predict_after_observed_metrics(spark, odd):
     assert len(models.comment_star_classifier(spark, odd).collect()) > 0
     assert len(models.comment_model_persist(spark, odd).collect()) > 0
     assert len(models.video_views_regression(spark, odd).collect()) > 0
+
+
+def test_sentiment_by_month_and_region(spark, sf01):
+    drift = models.rating_sentiment_drift(spark, sf01).toPandas()
+    assert not drift.duplicated(["month", "region"]).any()
+    assert (drift["liked"] <= drift["reviews"]).all() and (drift["test_hits"] <= drift["test_rows"]).all()
+    labels = models.review_rows(spark, sf01).filter(models.is_test_review()).toPandas()["label"]
+    assert drift["test_rows"].sum() == len(labels)
+    assert drift["test_hits"].sum() / len(labels) >= max(labels.mean(), 1 - labels.mean()) + 0.05

@@ -70,3 +70,8 @@ def test_command_line_runner(spark, sf001, capsys, tmp_path):
     out = str(tmp_path / "top")
     main(["note_top_words", sf001, "--out", out])
     assert spark.read.parquet(out).count() == 20
+
+
+def test_keywords(spark, sf01, odd):
+    for folder in (sf01, odd):
+        assert_same_rows(spark_frame(notes.note_keywords(spark, folder)), duck_frame(notes.NOTE_KEYWORDS_SQL, folder))

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import duckdb
 import pandas as pd
 import pytest
@@ -121,6 +123,10 @@ REPORTS = {
     "page_hour_profile": """
         WITH h AS (SELECT project, CAST(hour(hour) AS INTEGER) AS hour_of_day, sum(views) AS views FROM hourly GROUP BY ALL HAVING sum(views) > 0)
         SELECT project, hour_of_day, views, views / sum(views) OVER (PARTITION BY project) AS share FROM h""",
+    "page_hour_anomalies": """
+        WITH m AS (SELECT hour, project, page, views, median(views) OVER (PARTITION BY project, page ORDER BY hour
+                   RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING) AS median_views FROM hourly)
+        SELECT * FROM m WHERE views > 3 * median_views""",
 }
 
 
@@ -188,3 +194,13 @@ def test_language_shares_equal_sums_over_hourly_counts(spark, odd):
     for row in got:
         assert row["views"] == want[row["day"], row["language"] or ""]
         assert abs(row["share"] - row["views"] / totals[row["day"]]) < 1e-12
+
+
+def test_hours_above_the_usual_week(spark):
+    hours = {0: 10, 1: 20, 2: 61, 168: 31, 169: 400, 400: 1000}
+    rows = [(dt.datetime(2024, 1, 1) + dt.timedelta(hours=h), "en", "A", v, 0) for h, v in hours.items()]
+    hourly = spark.createDataFrame(rows, "hour timestamp, project string, page string, views long, bytes long")
+    got = {r["views"]: r["median_views"] for r in pc.above_usual(hourly).collect()}
+    # Hour 169 looks back to hours 1, 2 and 168; nothing lies in the week before hour 400.
+    assert got == {61: 15.0, 400: 31.0}
+    assert pc.above_usual(hourly, 10.0).count() == 1

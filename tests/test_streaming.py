@@ -12,6 +12,7 @@ from tessera.plans import notes, ratings, views
 from tessera.session import local_path, scratch_path
 from tessera.streaming import view_jobs, windows
 from tessera.streaming.common import file_stream, run_to_end
+from tessera.streaming.progress import run_recorded
 from tessera.streaming.rating_upsert import RATING_SCHEMA, current_table, rating_stream_upsert, start_upsert
 from tessera.streaming.word_count import NOTE_SCHEMA, current_counts, note_stream_word_count, start_word_count
 from tests import brute_views as brute
@@ -103,7 +104,7 @@ def test_late_windows_on_built_batches(spark):
     from pyspark.sql.types import _parse_datatype_string
 
     stream = file_stream(spark, f"{out}/src", _parse_datatype_string(schema), max_files=1)
-    progress = run_to_end(windows.start_late_windows(stream, f"{out}/w", f"{out}/ck"))
+    progress = [json.loads(e) for e in run_recorded(spark, lambda: windows.start_late_windows(stream, f"{out}/w", f"{out}/ck"))]
     got = {r["window_start"]: r["views"] for r in windows.emitted(spark, f"{out}/w", "window_start", "views").collect()}
     expect, dropped = simulate_windows(events, 10, 10)
     assert got == expect == {base.replace(hour=10): 2, base.replace(hour=10, minute=20): 1, base.replace(hour=10, minute=30): 2}
@@ -299,3 +300,35 @@ def test_requests_of_a_lagging_partition_are_kept(spark):
     stream = request_stream(spark, f"{out}/d/rows").writeStream.format("parquet").option("path", f"{out}/seen")
     run_to_end(stream.option("checkpointLocation", f"{out}/ck2").trigger(availableNow=True).start())
     assert spark.read.parquet(f"{out}/seen").select("req_id").distinct().count() == 40
+
+
+def test_compacted_ratings_equal_the_merged_table(spark, odd):
+    from tessera.session import folder_names
+    from tessera.streaming.rating_upsert import merge_batch
+
+    rows = spark.read.parquet(f"{odd}/movie_ratings.parquet")
+    cuts = [rows.filter(F.col("rating_id") % 5 == k) for k in (4, 2, 0, 1, 3)]
+    table = scratch_path(spark, "test-compact")
+    merge = merge_batch(table, compact_every=2)
+    for number, cut in enumerate(cuts[:4]):
+        merge(cut, number)
+    assert folder_names(spark, f"{table}/_base") == ["upto=000000003"]
+    assert not [name for name in folder_names(spark, table) if name.startswith("batch=")]
+    # A restart merges the last batch again, then goes on.
+    merge = merge_batch(table, compact_every=2)
+    merge(cuts[3], 3)
+    merge(cuts[4], 4)
+    assert_same_rows(spark_frame(current_table(spark, table)), spark_frame(ratings.current_ratings(spark, odd)))
+    assert folder_names(spark, f"{table}/_base/upto=000000004")
+
+
+def test_all_progress_of_a_long_run_is_recorded(spark):
+    out = scratch_path(spark, "test-progress")
+    spark.range(110).repartition(110).write.option("maxRecordsPerFile", 1).parquet(f"{out}/source")
+    numbers = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{out}/source")
+    start = lambda: (
+        numbers.writeStream.foreachBatch(lambda batch, number: None)
+        .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start()
+    )
+    batches = [json.loads(event)["batchId"] for event in run_recorded(spark, start)]
+    assert len(set(batches)) > 100 and set(range(100)) <= set(batches)

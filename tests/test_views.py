@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import views
 from tessera.sources import message_log as ml
+from tessera.streaming import view_jobs
 from tests import brute_views as brute
 from tests.compare import assert_same_rows, spark_frame
 
@@ -96,11 +97,20 @@ CASES = {
 }
 
 
+CASES["page_clickstream"] = """
+    WITH v AS (SELECT *, lag(page) OVER w AS p, lag(event_time) OVER w AS t FROM requests WHERE action = 'view'
+               WINDOW w AS (PARTITION BY client_id, project ORDER BY event_time, req_id)),
+    s AS (SELECT project, CASE WHEN event_time - t <= INTERVAL 30 MINUTE THEN p END AS from_page, page AS to_page, count(*) AS steps
+          FROM v GROUP BY ALL)
+    SELECT *, steps / sum(steps) OVER (PARTITION BY project, from_page) AS share FROM s"""
+
+
 @pytest.mark.parametrize("name", [k for k, v in CASES.items() if v])
 @pytest.mark.parametrize("which", ["odd", "sf01"])
 def test_reports_match_sql_over_brute_requests(spark, request, which, name):
     d = request.getfixturevalue(which)
-    got = spark_frame(getattr(views, name)(spark, d))
+    job = getattr(views, name, None) or getattr(view_jobs, name)
+    got = spark_frame(job(spark, d))
     expect = over_requests(CASES[name], brute.requests(d))
     assert len(got) > 0
     assert_same_rows(got, expect)
@@ -164,3 +174,34 @@ def test_records_with_wrong_json_types_are_quarantined(spark):
     rows = [(None, v.encode(), "pageviews", 0, i, None, 1) for i, v in enumerate(values)]
     found = ml.classify_messages(spark.createDataFrame(rows, ml.MESSAGE_SCHEMA)).select("offset", "status").collect()
     assert [s for _, s in sorted((r["offset"], r["status"]) for r in found)] == list(values.values())
+
+
+def test_shuffles_of_a_report_carry_only_its_columns(spark, odd):
+    plan = views.view_gap_since_previous(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "min(struct(" in line or "_first" in line]
+    assert exchanges and not any("agent" in line or "page" in line for line in exchanges)
+
+
+def test_client_history_is_ordered_whole_and_read_by_client(spark, odd):
+    from tessera.plans import history
+    from tessera.session import scratch_path
+
+    store = scratch_path(spark, "test-history")
+    requests = views.requests(spark, odd, *history.HISTORY_COLUMNS)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.coalescePartitions.enabled",)}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        history.write_history(spark, requests, store)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    rows = history.read_history(spark, store).toPandas()
+    expect = brute.requests(odd)
+    assert rows["file_no"].nunique() > 1 and len(rows) == len(expect)
+    stored = list(rows.sort_values(["file_no", "pos"])["req_id"])
+    assert stored == list(expect.sort_values(["client_id", "event_time", "req_id"])["req_id"])
+    busiest = int(expect["client_id"].mode()[0])
+    one = history.read_history(spark, store, busiest)
+    assert {r["req_id"] for r in one.collect()} == set(expect.loc[expect["client_id"] == busiest, "req_id"])
+    assert len(one.inputFiles()) < rows["file_no"].nunique() + 1
+    assert history.read_history(spark, store, -5).isEmpty()
