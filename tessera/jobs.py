@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.ml import features, models
-from tessera.plans import exchange, notes, pagecounts, ratings, snapshots, videos, views
+from tessera.plans import exchange, history, notes, pagecounts, ratings, snapshots, videos, views
 from tessera.session import get_session
 from tessera.streaming import ingest, rating_upsert, view_jobs, word_count
 
@@ -24,6 +24,7 @@ JOBS: dict[str, Job] = {
     "note_word_count": notes.note_word_count,
     "note_line_stats": notes.note_line_stats,
     "note_sentences": notes.note_sentences,
+    "note_keywords": notes.note_keywords,
     "repeated_note_lines": notes.repeated_note_lines,
     "note_sample": notes.note_lines_keyed_sample,
     "pagecount_ingest": pagecounts.pagecount_ingest,
@@ -33,11 +34,14 @@ JOBS: dict[str, Job] = {
     "page_trending": pagecounts.page_trending,
     "page_running_views": pagecounts.page_running_views,
     "project_hour_grid": pagecounts.project_hour_grid,
+    "page_hour_anomalies": pagecounts.page_hour_anomalies,
     "pagecount_totals": pagecounts.pagecount_totals,
     "view_ingest": ingest.view_message_ingest,
     "view_dedup": view_jobs.view_dedup_stream,
     "client_state": view_jobs.client_running_state,
     "client_sessions": views.client_sessions,
+    "page_clickstream": views.page_clickstream,
+    "client_history": history.client_history_store,
     "client_activity_top": views.client_activity_top,
     "view_action_funnel": views.view_action_funnel,
     "view_agent_families": views.view_agent_families,

@@ -124,14 +124,31 @@ def write_compressed(df: DataFrame, path: str, fmt: str = "parquet", codec: str
     df.write.mode(mode).format(fmt).option("compression", codec).save(path)
 
 
-def compact_table(spark: SparkSession, table: str, new_location: str, files: int, max_rows: int = 1_000_000) -> None:
-    """Rewrite a catalog table into ``files`` evenly sized files of at most ``max_rows`` rows.
+def stored_bytes(stored: DataFrame) -> int:
+    """Size of the files that a stored table is read from."""
+    files = stored.select("_metadata.file_path", "_metadata.file_size").distinct()
+    return files.agg(F.sum("file_size")).first()[0] or 0
+
+
+def compact_table(
+    spark: SparkSession,
+    table: str,
+    new_location: str,
+    files: int | None = None,
+    max_rows: int = 1_000_000,
+    file_bytes: int = 256 << 20,
+) -> None:
+    """Rewrite a catalog table into evenly sized files of at most ``max_rows`` rows.
+
+    Without ``files``, their number follows from the table's size, at about
+    ``file_bytes`` each.
 
     The data is written to a fresh location and the table is then pointed at
     it in one catalog operation, so readers see either the old files or the
     new ones, never both.
     """
     current = spark.table(table)
+    files = files or max(1, -(-stored_bytes(current) // file_bytes))
     current.repartition(files).write.option("maxRecordsPerFile", max_rows).parquet(new_location)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
     spark.catalog.refreshTable(table)
