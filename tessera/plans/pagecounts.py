@@ -228,21 +228,24 @@ def project_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolled.select("level", "family", "project", "day", "views", "bytes")
 
 
+def hour_span(spark: SparkSession, data_dir: str) -> Column:
+    """First and last hour with a valid line, as a scalar subquery.
+
+    Copies of a line name the same hour, so the lines need no dedup.
+    """
+    lines = read_table(spark, data_dir, "pagecount_lines", "file_name", "line")
+    return parse_lines(lines).filter(F.col("valid")).select(F.struct(F.min("hour").alias("first"), F.max("hour").alias("last"))).scalar()
+
+
 def page_trending(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Per day, the ``n`` pages whose views rose most against the day before."""
     daily = daily_views_of(hourly_counts(spark, data_dir)).select("day", "project", "page", "views")
-    prev = daily.select(
-        F.date_add("day", 1).alias("day"), "project", "page", F.col("views").alias("prev_views")
-    )
-    first_day = daily.select(F.min("day")).scalar()
-    joined = daily.filter(F.col("day") > first_day).join(prev, ["day", "project", "page"], "left")
-    rise = joined.select(
-        "day",
-        "project",
-        "page",
-        "views",
-        F.coalesce("prev_views", F.lit(0)).alias("prev_views"),
-    ).withColumn("rise", F.col("views") - F.col("prev_views"))
+    # A page has one row per day, so its window stays small.
+    by_page = Window.partitionBy("project", "page").orderBy("day")
+    day_before = F.when(F.lag("day").over(by_page) == F.date_sub("day", 1), F.lag("views").over(by_page))
+    compared = daily.withColumn("prev_views", F.coalesce(day_before, F.lit(0)))
+    later = compared.filter(F.col("day") > F.to_date(hour_span(spark, data_dir)["first"]))
+    rise = later.withColumn("rise", F.col("views") - F.col("prev_views"))
     ranked = top_n(rise, ["day"], [F.col("rise").desc(), F.col("project").asc(), F.col("page").asc()], n)
     return ranked.select("day", "rank", "project", "page", "views", "prev_views", "rise")
 
@@ -270,9 +273,7 @@ def project_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     per_hour = hourly.groupBy("project", "hour").agg(
         F.sum("views").alias("views"), F.count(F.lit(1)).alias("rows")
     )
-    # Copies of a line name the same hour, so the span needs no dedup of the lines.
-    lines = read_table(spark, data_dir, "pagecount_lines", "file_name", "line")
-    span = parse_lines(lines).filter(F.col("valid")).select(F.struct(F.min("hour").alias("first"), F.max("hour").alias("last"))).scalar()
+    span = hour_span(spark, data_dir)
     grid = projects.select(
         "project", F.explode(F.sequence(span["first"], span["last"], F.expr("INTERVAL 1 HOUR"))).alias("hour")
     )
