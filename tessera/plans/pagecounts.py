@@ -117,7 +117,9 @@ def ingest_pagecounts(
         F.count(F.when(F.col("valid"), 1)).alias("valid"),
         F.count(F.when(~F.col("valid"), 1)).alias("quarantined"),
     )
-    parsed = parsed.persist()
+    # Both writes read these columns; the raw text is held for invalid lines only.
+    source = [F.when(~F.col("valid"), F.col(c)).alias(c) for c in ("file_name", "line_no", "line")]
+    parsed = parsed.select("hour", "valid", "project", "title", "views", "bytes", *source).persist()
     quarantine_path = f"{out_dir}/quarantine"
     (
         parsed.filter(~F.col("valid"))

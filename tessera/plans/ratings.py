@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import ascii_lower, code_points, has_content, word_tokens, writing_system
@@ -85,15 +85,17 @@ def movie_rating_momentum(spark: SparkSession, data_dir: str, n: int = 10) -> Da
     monthly = known.groupBy("movie_id", F.trunc("rated_at", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    prev = monthly.select("movie_id", F.add_months("month", 1).alias("month"), F.col("n").alias("prev_n"))
-    first_month = monthly.select(F.min("month")).scalar()
+    before = F.lag(F.struct("month", "n")).over(Window.partitionBy("movie_id").orderBy("month"))
+    follows = F.add_months(F.col("_before.month"), 1) == F.col("month")
     grown = (
-        monthly.filter(F.col("month") > first_month)
-        .join(prev, ["movie_id", "month"], "left")
-        .select("movie_id", "month", "n", F.coalesce("prev_n", F.lit(0)).alias("prev_n"))
+        monthly.withColumn("_before", before)
+        .select("movie_id", "month", "n", F.when(follows, F.col("_before.n")).otherwise(F.lit(0)).alias("prev_n"))
         .withColumn("growth", F.col("n") - F.col("prev_n"))
     )
     ranked = top_n(grown, ["month"], [F.col("growth").desc(), F.col("movie_id").asc()], n)
+    # The earliest month has nothing to grow from. The window sees n rows a month.
+    first_month = F.min("month").over(Window.partitionBy())
+    ranked = ranked.withColumn("_first", first_month).filter(F.col("month") > F.col("_first"))
     titled = lookup_join(ranked, movies, "movie_id", "left")
     return titled.select("month", "rank", "movie_id", "title", "n", "prev_n", "growth")
 

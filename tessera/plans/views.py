@@ -17,7 +17,7 @@ from tessera.operators.ranking import top_n
 from tessera.operators.sequence import running_max, with_previous
 from tessera.plans import pagecounts
 from tessera.sources import message_log as ml
-from tessera.session import scratch_path, use_utc
+from tessera.session import checkpoint_root, scratch_path, use_utc
 from tessera.tables import table_path
 
 
@@ -204,6 +204,9 @@ def view_salted_page_join(spark: SparkSession, data_dir: str, salts: int = 16) -
         .filter(F.col("action") == "view")
         .select("req_id", F.to_date("event_time").alias("day"), "project", "page")
     )
+    # Written once: the hot keys are counted from it and the join reads it again.
+    checkpoint_root(spark)
+    views = views.checkpoint()
     daily = pagecounts.daily_views_of(pagecounts.hourly_counts(spark, data_dir)).select(
         "day", "project", "page", F.col("views").alias("dump_views")
     )

@@ -90,9 +90,10 @@ def _status(parsed: Column, event_ts: Column) -> Column:
     )
 
 
-def _is_object(text: Column, value: Column) -> Column:
-    """Whether the text is one JSON object and nothing after it."""
-    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT") & F.rtrim(text).endswith("}"), F.lit(False))
+def _is_object(listed: Column, value: Column) -> Column:
+    """Whether the listed text is one JSON object and nothing after it."""
+    alone = F.try_variant_get(listed, "$[1]", "int") == 0
+    return F.coalesce(alone & F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
 
 
 def _text_fields(value: Column) -> Column:
@@ -117,11 +118,13 @@ def classify_messages(log: DataFrame) -> DataFrame:
     once.
     """
     text = F.col("value").cast("string")
-    value = F.try_parse_json(text)
+    # The parser ignores what follows a complete value. In a list with a closing 0, it cannot.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    value = F.try_variant_get(listed, "$[0]", "variant")
     parsed = F.struct(
         text.isNull().alias("null_value"),
         F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("is_text"),
-        _is_object(text, value).alias("is_object"),
+        _is_object(listed, value).alias("is_object"),
         _text_fields(value).alias("text_fields"),
         F.from_json(text, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"}).alias("p"),
     )

@@ -1,88 +1,35 @@
-"""Per-client state kept across micro-batches and restarts.
-
-``applyInPandasWithState`` keeps one small record per client in the
-checkpointed state store: request and edit counts, first and last activity,
-the page of the latest request and the set of projects used. Each
-micro-batch folds the client's new requests into its record and emits the
-updated record (``update`` mode); the current table is each client's latest
-emitted record.
+"""Per-client activity kept across micro-batches and restarts.
+
+The checkpointed state store holds one small record per client and project:
+request and edit counts, the first request's time and the latest request.
+These are built-in aggregates, so each task combines a client's requests
+before the shuffle and no client's rows ever gather in one place. In
+``update`` mode every micro-batch emits the records that changed; a client's
+current state is rolled up from the latest record of each of its projects.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tessera.streaming.common import latest_per_key, portable, read_batches, write_each_batch
-
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("client_id", T.LongType()),
-        T.StructField("requests", T.LongType()),
-        T.StructField("first_event", T.TimestampType()),
-        T.StructField("last_event", T.TimestampType()),
-        T.StructField("last_project", T.StringType()),
-        T.StructField("last_page", T.StringType()),
-        T.StructField("projects", T.IntegerType()),
-        T.StructField("edits", T.LongType()),
-    ]
-)
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("requests", T.LongType()),
-        T.StructField("first_event", T.TimestampType()),
-        T.StructField("last_event", T.TimestampType()),
-        T.StructField("last_req_id", T.LongType()),
-        T.StructField("last_project", T.StringType()),
-        T.StructField("last_page", T.StringType()),
-        T.StructField("project_set", T.StringType()),
-        T.StructField("edits", T.LongType()),
-    ]
-)
-PROJECT_SEP = "\n"
 
-
-def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        requests, first, last, last_req, last_project, last_page, project_set, edits = state.get
-        projects = set(project_set.split(PROJECT_SEP)) if project_set else set()
-    else:
-        requests, first, last, last_req, last_project, last_page, edits = 0, None, None, None, None, None, 0
-        projects = set()
-    latest = rows.sort_values(["event_time", "req_id"]).iloc[-1]
-    newest = (pd.Timestamp(latest["event_time"]), int(latest["req_id"]))
-    if last is None or newest > (pd.Timestamp(last), int(last_req)):
-        last, last_req = newest
-        last_project, last_page = latest["project"], latest["page"]
-    batch_first = pd.Timestamp(rows["event_time"].min())
-    first = batch_first if first is None else min(pd.Timestamp(first), batch_first)
-    requests += len(rows)
-    edits += int((rows["action"] == "edit").sum())
-    projects.update(rows["project"].tolist())
-    state.update((requests, first, last, last_req, last_project, last_page, PROJECT_SEP.join(sorted(projects)), edits))
-    yield pd.DataFrame(
-        [[key[0], requests, first, last, last_project, last_page, len(projects), edits]],
-        columns=OUTPUT_SCHEMA.fieldNames(),
-    )
+from tessera.streaming.common import latest_per_key, read_batches, write_each_batch
 
 
-def client_states(requests: DataFrame) -> DataFrame:
-    portable()
-    cols = requests.select("client_id", "req_id", "event_time", "project", "page", "action")
-    return cols.groupBy("client_id").applyInPandasWithState(
-        _fold, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+def project_states(requests: DataFrame) -> DataFrame:
+    """Running counts, first activity and latest request (ties: larger req_id) per client and project."""
+    return requests.groupBy("client_id", "project").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.min("event_time").alias("first_event"),
+        F.max(F.struct("event_time", "req_id", "page")).alias("latest"),
+        F.count(F.when(F.col("action") == "edit", 1)).alias("edits"),
     )
 
 
 def start_client_state(requests: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = (
-        client_states(requests)
+        project_states(requests)
         .writeStream.outputMode("update")
         .foreachBatch(write_each_batch(out_dir))
         .option("checkpointLocation", checkpoint)
@@ -92,4 +39,22 @@ def start_client_state(requests: DataFrame, out_dir: str, checkpoint: str, avail
 
 
 def current_states(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, out_dir), ["client_id"]).select(*OUTPUT_SCHEMA.fieldNames())
+    """One row per client: counts, first and last activity, the latest page and the number of projects."""
+    per_project = latest_per_key(read_batches(spark, out_dir), ["client_id", "project"])
+    per_client = per_project.groupBy("client_id").agg(
+        F.sum("requests").alias("requests"),
+        F.min("first_event").alias("first_event"),
+        F.max(F.struct("latest.event_time", "latest.req_id", "project", "latest.page")).alias("last"),
+        F.count(F.lit(1)).cast("int").alias("projects"),
+        F.sum("edits").alias("edits"),
+    )
+    return per_client.select(
+        "client_id",
+        "requests",
+        "first_event",
+        F.col("last.event_time").alias("last_event"),
+        F.col("last.project").alias("last_project"),
+        F.col("last.page").alias("last_page"),
+        "projects",
+        "edits",
+    )

@@ -169,6 +169,10 @@ def test_records_with_wrong_json_types_are_quarantined(spark):
         good.replace('"agent":"x"', '"agent":7'): "bad_fields",
         good.replace('"', "'"): "not_json",
         good + " tail": "not_json",
+        good + " " + good: "not_json",
+        good + "," + good: "not_json",
+        good + "] }": "not_json",
+        " " + good + "\n": "valid",
         "[1]": "not_json",
     }
     rows = [(None, v.encode(), "pageviews", 0, i, None, 1) for i, v in enumerate(values)]
