@@ -218,6 +218,18 @@ def decoded(ids: Column, ranks: bytes) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column, ranks: bytes) -> Column:
+    """Struct of ``ids`` and the ``bytes`` they decode to, both made in one worker with one rank table."""
+
+    @F.arrow_udf("ids array<int>, bytes binary")
+    def there_and_back(text: pa.Array) -> pa.Array:
+        table = vocabulary(ranks)
+        ids = table.encode(text)
+        return pa.StructArray.from_arrays([ids, table.decode(ids)], ["ids", "bytes"])
+
+    return there_and_back.asNondeterministic()(text)
+
+
 def tokenize(docs: DataFrame, rank_file: str) -> DataFrame:
     """Add ``ids``, the token ids of ``text``, to every document; a column of that name is replaced."""
     return docs.withColumn("ids", encoded(F.col("text"), read_ranks(rank_file)))
@@ -226,9 +238,8 @@ def tokenize(docs: DataFrame, rank_file: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
-    rank_file = rank_file or default_rank_file()
-    tokens = tokenize(docs, rank_file).select("doc_id", "ids")
-    back = tokens.withColumn("bytes", decoded(F.col("ids"), read_ranks(rank_file)))
+    ranks = read_ranks(rank_file or default_rank_file())
+    back = docs.select("doc_id", round_trip(F.col("text"), ranks).alias("made")).select("doc_id", "made.*")
     return back.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -109,5 +109,7 @@ def test_token_columns_with_nulls_and_long_runs(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     tokens = byte_bpe.tokenize(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     back = tokens.withColumn("bytes", byte_bpe.decoded(tokens["ids"], RANKS)).orderBy("doc_id").collect()
+    at_once = docs.select("doc_id", byte_bpe.round_trip(docs["text"], RANKS).alias("made")).orderBy("doc_id").collect()
+    assert [(r["made"]["ids"], r["made"]["bytes"]) for r in at_once] == [(r["ids"], r["bytes"]) for r in back]
     assert [r["ids"] for r in back] == [REFERENCE.encode_ordinary(t or "") for t in texts]
     assert [bytes(r["bytes"]) for r in back] == [(t or "").encode() for t in texts]
