@@ -2,8 +2,9 @@
 
 Each document is measured on its own text. The share of a host's documents
 that fail the rules is then shrunk towards the shares of all hosts, by a beta
-distribution fitted to them, and a host whose shrunk share is too high loses
-its remaining documents as well. Everything here is a column expression.
+distribution fitted to them. A host whose shrunk share stands out from that
+distribution, or is above one half, loses its remaining documents as well.
+Everything here is a column expression.
 """
 
 from __future__ import annotations
@@ -16,15 +17,19 @@ from tessera.tables import read_table
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: A host goes when its shrunk failure rate is above this.
+#: A host always goes when its shrunk failure rate is above this.
 MAX_HOST_RATE = 0.5
+#: A host stands out when its shrunk rate is so many standard deviations of the fitted distribution above its mean.
+HOST_DEVIATIONS = 3.0
+#: Where hardly any document fails, a host stands out only above this rate, so that good hosts keep their documents.
+MIN_HOST_RATE = 0.2
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
-    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
+    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines``, ``n_dup_lines`` and ``n_repeat_words``.
 
-    Words are runs without white space. ``n_dup_lines`` counts lines with a
-    word that equal an earlier line, ``n_repeat_words`` the words inside
+    Words are runs without white space. ``n_lines`` counts lines with a word,
+    ``n_dup_lines`` those that equal an earlier one, ``n_repeat_words`` the words inside
     three-word windows that occur twice or more in the text. A null text counts
     as empty. Columns of the same names are replaced.
     """
@@ -38,6 +43,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         .withColumn("n_words", F.size("_words").cast("long"))
         .withColumn("word_chars", F.length(F.translate(text, SPACE, "")).cast("long"))
         .withColumn("n_symbols", (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"))
+        .withColumn("n_lines", F.size("_lines").cast("long"))
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
         .withColumn("_bits", F.ceil(F.log2(F.size("_words") + F.lit(1))).cast("int"))
         .withColumn("_windows", _sorted_windows(F.col("_words"), F.col("_bits")))
@@ -77,7 +83,7 @@ def _covered(places: Column) -> Column:
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """``host``, its documents, failures and shrunk failure ``rate``.
+    """``host``, its documents, failures, shrunk failure ``rate``, and the ``usual`` limit of such rates.
 
     The beta distribution has the mean and the variance of the hosts' own
     rates. Where they do not differ more than chance allows, hosts are shrunk
@@ -94,25 +100,32 @@ def host_rates(measured: DataFrame) -> DataFrame:
     spread = mean * (1 - mean)
     between = max((all_hosts["variance"] or 0.0) - spread * (all_hosts["per_doc"] or 0.0), spread * 1e-6)
     strength = max(spread / between - 1, 1e-3)
-    return hosts.withColumn("rate", (F.col("failed") + mean * strength) / (F.col("n") + strength))
+    usual = max(MIN_HOST_RATE, mean + HOST_DEVIATIONS * (spread / (strength + 1)) ** 0.5)
+    rate = (F.col("failed") + mean * strength) / (F.col("n") + strength)
+    return hosts.withColumn("rate", rate).withColumn("usual", F.lit(usual))
 
 
 def apply_rules(docs: DataFrame, host: str = "source", max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
     """Measures and verdict of every document: ``doc_id``, ``host``, the measures, ``base_failed``, ``host_rate``, ``kept``.
 
-    A document fails on its own with fewer than 50 words or with more than half
-    of its words in repeated windows. Documents without a host are judged on
-    their own alone. Other columns are not read.
+    A document fails on its own with fewer than 50 words, with more than half
+    of its words in repeated windows, with more than one symbol per ten words,
+    or when more than half of its lines repeat an earlier one. Its host fails
+    with a rate above ``max_host_rate`` or above what is usual for all hosts.
+    Documents without a host are judged on their own alone. Other columns are
+    not read.
     """
     checkpoint_root(docs.sparkSession)
     n, repeated = F.col("n_words"), F.col("n_repeat_words")
     measured = text_measures(docs.select("doc_id", F.col(host).alias("host"), "text")).drop("text")
     # Written once: the hosts are counted from it and the verdicts joined back to it.
-    measured = measured.withColumn("base_failed", (n < 50) | (100 * repeated > 50 * n)).checkpoint()
-    rates = host_rates(measured).select("host", F.col("rate").alias("host_rate")).checkpoint()
+    wordy = (n >= 50) & (100 * repeated <= 50 * n)
+    clean = (10 * F.col("n_symbols") <= n) & (2 * F.col("n_dup_lines") <= F.col("n_lines"))
+    measured = measured.withColumn("base_failed", ~(wordy & clean)).checkpoint()
+    rates = host_rates(measured).select("host", F.col("rate").alias("host_rate"), "usual").checkpoint()
     judged = measured.join(rates, "host", "left")
-    passed = F.coalesce(F.col("host_rate") <= max_host_rate, F.lit(True))
-    return judged.withColumn("kept", ~F.col("base_failed") & passed)
+    passed = F.coalesce(F.col("host_rate") <= F.least(F.lit(max_host_rate), "usual"), F.lit(True))
+    return judged.withColumn("kept", ~F.col("base_failed") & passed).drop("usual")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,17 @@ def test_a_failing_host_takes_its_documents_along(spark):
     assert not any(kept[i] for i in range(200)) and all(kept[1000 + i] for i in range(200))
 
 
+def test_symbols_and_repeated_lines_fail_and_outlying_hosts_go(spark):
+    good = " ".join(f"w{i}" for i in range(60))
+    symbols = good + " |" * 8
+    lines = "\n".join([good] + ["yes", "no"] * 5)
+    rows = [(i, symbols if i % 10 < 4 else good, "odd") for i in range(200)]
+    rows += [(1000 + i, lines if i % 200 < 20 else good, f"ok{i // 200}") for i in range(4000)]
+    found = {r["doc_id"]: r for r in host_rules.apply_rules(spark.createDataFrame(rows, SCHEMA + ", source string")).collect()}
+    assert all(found[i]["base_failed"] == (text != good) for i, text, _ in rows)
+    assert all(found[i]["kept"] == (text == good and host != "odd") for i, text, host in rows)
+
+
 def test_edited_texts_follow_document_order(spark):
     rows = [(3 * i - 40, t) for i, t in enumerate([*ODD, "äb" * 90, "z" * 5])]
     found = {r["doc_id"]: r for r in fuzzy_hash.edit_robustness(spark.createDataFrame(rows, SCHEMA)).collect()}
