@@ -45,32 +45,29 @@ def text_measures(docs: DataFrame) -> DataFrame:
         .withColumn("n_symbols", (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"))
         .withColumn("n_lines", F.size("_lines").cast("long"))
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
-        .withColumn("_bits", F.ceil(F.log2(F.size("_words") + F.lit(1))).cast("int"))
-        .withColumn("_windows", _sorted_windows(F.col("_words"), F.col("_bits")))
+        .withColumn("_windows", _sorted_windows(F.col("_words")))
     )
-    return measured.withColumn("_places", _repeated_places(F.col("_windows"), F.col("_bits"))).withColumn(
+    return measured.withColumn("_places", _repeated_places(F.col("_windows"))).withColumn(
         "n_repeat_words", _covered(F.col("_places"))
-    ).drop("_words", "_lines", "_bits", "_windows", "_places")
+    ).drop("_words", "_lines", "_windows", "_places")
 
 
-def _sorted_windows(words: Column, bits: Column) -> Column:
-    """Each three-word window as one number, its hash above and its place in the lowest ``bits`` bits, sorted."""
+def _sorted_windows(words: Column) -> Column:
+    """The 64-bit hash and the place of each three-word window, sorted."""
 
     def window(i: Column) -> Column:
-        return F.call_function("shiftleft", F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), bits) + i
+        return F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("place"))
 
     places = F.sequence(F.lit(0), F.size(words) - 3)
     return F.when(F.size(words) > 3, F.sort_array(F.transform(places, window)))
 
 
-def _repeated_places(windows: Column, bits: Column) -> Column:
+def _repeated_places(windows: Column) -> Column:
     """Places of the windows whose neighbour in sorted order has the same hash."""
     others = F.size(windows) - 1
 
     def same(a: Column, b: Column) -> Column:
-        equal = F.call_function("shiftright", a, bits) == F.call_function("shiftright", b, bits)
-        top = F.call_function("shiftleft", F.call_function("shiftright", a, bits), bits)
-        return F.when(equal, F.array(a - top, b - top))
+        return F.when(a["hash"] == b["hash"], F.array(a["place"], b["place"]))
 
     pairs = F.zip_with(F.slice(windows, F.lit(1), others), F.slice(windows, F.lit(2), others), same)
     return F.array_distinct(F.flatten(F.filter(pairs, lambda x: x.isNotNull())))

@@ -112,6 +112,14 @@ def test_rule_measures_equal_brute_force(spark):
         assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == want
 
 
+def test_windows_keep_their_whole_hash(spark):
+    words = spark.range(1).select(F.transform(F.sequence(F.lit(1), F.lit(5000)), lambda i: i.cast("string")).alias("words"))
+    hashes = words.select(F.explode(host_rules._sorted_windows(F.col("words"))).alias("w")).select("w.hash", "w.place").collect()
+    want = spark.range(1, 4999).select(*[(F.col("id") + k).cast("string").alias(f"w{k}") for k in range(3)])
+    assert {r["hash"] for r in hashes} == {r[0] for r in want.select(F.xxhash64("w0", "w1", "w2")).collect()}
+    assert sorted(r["place"] for r in hashes) == list(range(4998))
+
+
 def test_a_failing_host_takes_its_documents_along(spark):
     good = " ".join(f"w{i}" for i in range(60))
     rows = [(i, "short" if i % 10 else good, "bad") for i in range(200)]
