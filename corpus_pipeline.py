@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and
 the data folder, and returns documents with the same columns; the last one
-returns their tokens.
+returns their tokens and their places in the mix.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return byte_bpe.tokenize(docs, byte_bpe.default_rank_file()).drop("text")
+    """Token ids of every document, and its ``position`` in the mix, by which training reads them."""
+    return byte_bpe.tokenize(source_mixing.with_position(docs), byte_bpe.default_rank_file()).drop("text")
 
 
 STAGES = [

@@ -18,7 +18,7 @@ import heapq
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import numbered
@@ -133,6 +133,23 @@ def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None =
     return mixed.repartitionByRange(parts, "slot").sortWithinPartitions("slot", "place").select("_all.*")
 
 
+def with_position(docs: DataFrame) -> DataFrame:
+    """Add ``position``, which numbers the rows of files written from ``in_mixed_order`` in their order, from 0.
+
+    Readers take files in any order, so the mix lasts only as a column. ``docs``
+    must be read directly from those files; a column of that name is replaced.
+    """
+    name = F.col("_metadata.file_name")
+    files = docs.groupBy(name.alias("_name")).agg(F.count(F.lit(1)).alias("_rows"))
+    # Files are named by partition, and by a counter where a partition has several.
+    order = [F.regexp_extract("_name", pattern, 1).try_cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)")]
+    before = F.sum("_rows").over(Window.orderBy(*order)) - F.col("_rows")
+    starts = files.select("_name", before.alias("_before"))
+    rows = docs.select("*", name.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    placed = rows.join(F.broadcast(starts), F.col("_file") == F.col("_name"))
+    return placed.withColumn("position", F.col("_before") + F.col("_row")).drop("_file", "_row", "_name", "_before")
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in a mix of all sources."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "source")

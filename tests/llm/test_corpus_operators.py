@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import fuzzy_hash, host_rules, line_dedup, sharding, shingle_join, source_mixing
 from tessera.llm.components import connected_components
 
@@ -192,6 +193,15 @@ def test_every_document_gets_one_place_in_the_mix(spark):
     assert source_mixing.in_mixed_order(docs.limit(0)).count() == 0
 
 
+def test_the_mix_outlasts_files_of_uneven_size(spark, tmp_path):
+    rows = [(i, f"t{i} " * (1 + i % 50), f"s{i % 7 % 3}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", source string")
+    want = [r["doc_id"] for r in source_mixing.mix_sources(docs).orderBy("slot", "place").collect()]
+    source_mixing.in_mixed_order(docs).write.option("maxRecordsPerFile", 150).parquet(f"{tmp_path}/mixed")
+    found = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").select("position", "doc_id").collect()
+    assert sorted(map(tuple, found)) == list(enumerate(want))
+
+
 def test_shards_are_even_and_groups_stay_together(spark):
     texts = [None, None, ""] + ["hot"] * 150 + [f"pair{i // 2}" for i in range(80)] + [f"alone{i}" for i in range(90)]
     found = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), SCHEMA), shards=8).collect()
