@@ -6,16 +6,17 @@ by slot ceil(k/w); serving the earliest deadline first meets all of these
 windows, so at every slot each source is less than one block away from its
 exact share.
 
-Weights are whole numbers of blocks per period, so the same period repeats
-until a source runs out, and only one period per stretch has to be scheduled.
-When a source has run out, the others share its slots in the ratio of their
-weights: every document gets exactly one place.
+The windows follow from the exact weights, however long the mix gets. One task
+lays out the blocks, which are few next to the documents. When a source has run
+out, the others share its slots in the ratio of their weights: every document
+gets exactly one place.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,50 +27,48 @@ from tessera.tables import read_table
 
 #: Documents in a block.
 BLOCK_DOCS = 64
-#: Slots per period and source, which is how finely weights are rounded.
-RESOLUTION = 64
+#: Weights are held as whole parts of this, so fine that no mix is long enough to show it.
+WEIGHT_PARTS = 1 << 40
+#: Blocks in a batch of the schedule.
+BATCH_BLOCKS = 1 << 16
 
 
-def period_slots(blocks: list[int]) -> list[tuple[int, int]]:
-    """Serve ``blocks[s]`` blocks of each source ``s`` within one period of ``sum(blocks)`` slots.
+def scheduled(blocks: list[int], weights: list[int]) -> Iterator[tuple[int, int]]:
+    """Source and number of the block in each slot, earliest deadline first among the released blocks.
 
-    Returns (source, block) per slot, earliest deadline first among the released blocks.
+    Source ``s`` has ``blocks[s]`` blocks. The windows start anew, without it,
+    at the slot where a source would next be served but has no block left.
     """
-    total = sum(blocks)
-    releases = [[] for _ in range(total)]
-    for source, n in enumerate(blocks):
-        for k in range(n):
-            releases[k * total // n].append((-(-(k + 1) * total // n), source, k))
-    waiting: list[tuple[int, int, int]] = []
-    order = []
-    for released in releases:
-        for block in released:
-            heapq.heappush(waiting, block)
-        _, source, k = heapq.heappop(waiting)
-        order.append((source, k))
-    return order
-
-
-def blocks_per_period(weights: list[float], resolution: int = RESOLUTION) -> list[int]:
-    """Whole numbers in the ratio of the weights, each at least 1."""
-    total = sum(weights)
-    return [max(1, round(w / total * resolution * len(weights))) for w in weights]
+    done, slot = [0] * len(blocks), 0
+    while active := [s for s, n in enumerate(blocks) if done[s] < n]:
+        total, start, first = sum(weights[s] for s in active), slot, list(done)
+        coming = [(0, s) for s in active]
+        waiting: list[tuple[int, int]] = []
+        while True:
+            while coming and coming[0][0] <= slot - start:
+                _, s = heapq.heappop(coming)
+                if done[s] == blocks[s]:
+                    break
+                heapq.heappush(waiting, (-(-(done[s] - first[s] + 1) * total // weights[s]), s))
+            else:
+                _, s = heapq.heappop(waiting)
+                yield s, done[s]
+                done[s] += 1
+                slot += 1
+                heapq.heappush(coming, ((done[s] - first[s]) * total // weights[s], s))
+                continue
+            break
 
 
-def stretches(blocks: list[int], rates: list[int]) -> Iterator[tuple[int, int, list[int], list[int]]]:
-    """Stretches of equal periods: first slot, number of periods, blocks per period, blocks done before.
+def period_slots(blocks: list[int]) -> list[tuple[int, int]]:
+    """(source, block) per slot where each source's weight is its number of blocks, so that all end together."""
+    return list(scheduled(blocks, blocks))
 
-    A stretch ends when a source has less than a period's blocks left; one
-    period then serves what is left of it among the others.
-    """
-    left, slot = list(blocks), 0
-    while any(left):
-        whole = min(n // r for n, r in zip(left, rates) if n)
-        per_period = [min(n, r) for n, r in zip(left, rates)]
-        periods = max(1, whole)
-        yield slot, periods, per_period, [b - n for b, n in zip(blocks, left)]
-        slot += periods * sum(per_period)
-        left = [n - periods * p for n, p in zip(left, per_period)]
+
+def whole_weights(weights: list[float]) -> list[int]:
+    """Whole numbers in the ratio of the weights, each at least 1."""
+    total = sum(weights)
+    return [max(1, round(w / total * WEIGHT_PARTS)) for w in weights]
 
 
 def balanced_weights(sizes: Mapping[str | None, int], exponent: float = 0.5) -> dict[str | None, float]:
@@ -86,7 +85,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     a source is a repeatable shuffle by ``doc_id``. All columns pass, those
     named ``slot`` and ``place`` are replaced. An empty table stays empty.
 
-    The driver sees one count per source; the periods are scheduled by tasks.
+    The driver sees one count per source; a task schedules the blocks.
     """
     spark = docs.sparkSession
     # A struct is never null, so that documents without a source are counted and joined like others.
@@ -96,34 +95,24 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     sizes = {counts[k][0]: counts[k][1] for k in names}
     targets = dict(weights) if weights else balanced_weights(sizes)
     least = min(targets.values(), default=1.0)
-    rates = blocks_per_period([targets.get(s, least) for s in sizes]) if sizes else []
+    rates = whole_weights([targets.get(s, least) for s in sizes]) if sizes else []
     blocks = [-(-n // block_docs) for n in sizes.values()]
-    plan = spark.createDataFrame(list(stretches(blocks, rates)), "start long, periods long, per_period array<long>, done array<long>")
 
     def schedule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                out = [
-                    (names[s], row["start"], sum(row["per_period"]), row["done"][s], row["periods"], row["per_period"][s], k, slot)
-                    for slot, (s, k) in enumerate(period_slots(row["per_period"]))
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=fields)
-
-    fields = ["_name", "_start", "_length", "_done", "_periods", "_rate", "_k", "_slot"]
-    periods = plan.repartition(max(1, min(len(names), 64))).mapInArrow(schedule, "_name string, " + ", ".join(f"{f} long" for f in fields[1:]))
+        for start in (i for batch in batches for i in batch.column(0).to_pylist()):
+            order = scheduled(blocks, rates)
+            while part := list(islice(order, BATCH_BLOCKS)):
+                columns = [[names[s] for s, _ in part], [k for _, k in part], range(start, start + len(part))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["_name", "_nth", "_at"])
+                start += len(part)
 
     # One row per block: its slot. Documents then find their block by an equality join.
-    each = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_periods") - 1)).alias("_p")
-    slots = periods.select("*", each).select(
-        "_name",
-        (F.col("_done") + F.col("_p") * F.col("_rate") + F.col("_k")).alias("_nth"),
-        (F.col("_start") + F.col("_p") * F.col("_length") + F.col("_slot")).alias("_at"),
-    )
+    slots = spark.range(0, 1, 1, 1).mapInArrow(schedule, "_name string, _nth long, _at long")
     spread = F.xxhash64("doc_id", F.lit("mix"))
     placed = numbered(rows, "_source", spread, "_number").withColumn("_block", F.floor(F.col("_number") / block_docs))
     joined = placed.join(slots, (F.col("_source") == F.col("_name")) & (F.col("_block") == F.col("_nth")))
     mixed = joined.withColumn("slot", F.col("_at")).withColumn("place", (F.col("_number") % block_docs).cast("int"))
-    return mixed.drop("_source", "_number", "_block", *fields, "_nth", "_at")
+    return mixed.drop("_source", "_number", "_block", "_name", "_nth", "_at")
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:

@@ -180,6 +180,16 @@ def test_periods_stay_within_one_block_of_the_exact_share():
         assert done == blocks
 
 
+def test_long_mixes_stay_within_one_block_of_unrounded_weights():
+    for shares in ([0.999, 0.001], [1 / 3, *[2 / 57] * 19], [0.7071, 0.2, 0.0929]):
+        blocks, done = [round(100_000 * w) + 1 for w in shares], [0] * len(shares)
+        order = source_mixing.scheduled(blocks, source_mixing.whole_weights(shares))
+        for t, (source, k) in zip(range(1, 99_000), order):
+            assert k == done[source]
+            done[source] += 1
+            assert all(abs(d - t * w) < 1 + 1e-6 for d, w in zip(done, shares))
+
+
 def test_every_document_gets_one_place_in_the_mix(spark):
     rows = [(i, "t", None if i % 11 == 0 else "big" if i % 3 else f"s{i % 4}") for i in range(500)]
     docs = spark.createDataFrame(rows, SCHEMA + ", source string")
