@@ -1,17 +1,21 @@
 """Sharding that keeps linked documents together, by balanced label propagation.
 
-Documents with equal texts are linked. Linked documents start spread evenly
-over the shards. In each round every document asks to move to the shard that
+Documents with equal texts are linked. Large groups come first, each whole into
+a shard with room for it. The other linked documents start spread evenly over
+the free places. In each round every document asks to move to the shard that
 holds most of its neighbours, and a pair of shards exchanges as many documents
 as both directions and the free places allow, so no shard ever outgrows its
-share. Documents without links then fill the shards up to exactly equal counts.
+share. Groups that are still apart when nobody can move are laid into the free
+places one after the other, which parts at most one group at each shard's end.
+Documents without links then fill the shards up to exactly equal counts.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import numbered
@@ -19,6 +23,8 @@ from tessera.session import checkpoint_root
 from tessera.tables import read_table
 
 ROUNDS = 8
+#: A group is large with more than this part of a shard, so there are few large groups for each shard.
+LARGE_PART = 64
 _GROUP = ["g1", "g2"]
 
 
@@ -55,7 +61,7 @@ def propagate(labels: DataFrame, places: list[int], rounds: int = ROUNDS) -> Dat
     The driver sees counts per pair of shards only.
     """
     for _ in range(rounds):
-        wishes = _wishes(labels, max(1, min(places))).checkpoint()
+        wishes = _wishes(labels, max(1, *places)).checkpoint()
         counts = {(r["shard"], r["target"]): r["n"] for r in wishes.groupBy("shard", "target").agg(F.count(F.lit(1)).alias("n")).collect()}
         load: dict[int, int] = defaultdict(int)
         for (shard, _), n in counts.items():
@@ -74,6 +80,55 @@ def propagate(labels: DataFrame, places: list[int], rounds: int = ROUNDS) -> Dat
     return labels
 
 
+def packed(sizes: list[int], free: list[int]) -> list[list[tuple[int, int]]]:
+    """Shards of each group, largest group first: (shard, members placed up to there).
+
+    A group goes to the fullest shard with room for all of it, and is parted
+    only where there is none. ``free`` keeps the places left.
+    """
+    homes = []
+    for n in sizes:
+        parts, end = [], 0
+        while end < n:
+            fits = [s for s, f in enumerate(free) if f >= n - end]
+            shard = min(fits, key=free.__getitem__) if fits else max(range(len(free)), key=free.__getitem__)
+            took = min(free[shard], n - end)
+            free[shard] -= took
+            end += took
+            parts.append((shard, end))
+        homes.append(parts)
+    return homes
+
+
+def _filled(docs: DataFrame, room: list[int], spread: Column) -> DataFrame:
+    """Give documents a ``shard``, one shard after the other up to its ``room``, in the order of ``spread``."""
+    ends = F.array(*[F.lit(end).cast("long") for end in accumulate(room)])
+    turns = numbered(docs.withColumn("all", F.lit(0)), "all", spread, "turn")
+    return turns.withColumn("shard", F.size(F.filter(ends, lambda e: e <= F.col("turn"))).cast("int")).drop("all", "turn")
+
+
+def _room(docs: DataFrame, places: list[int]) -> list[int]:
+    """Places that ``docs`` leave free in each shard."""
+    load = {r["shard"]: r["count"] for r in docs.groupBy("shard").count().collect()}
+    return [n - load.get(s, 0) for s, n in enumerate(places)]
+
+
+def _even_part(n: int, free: list[int]) -> list[int]:
+    """``n`` documents dealt over the shards in proportion to their free places."""
+    dealt = [n * f // max(1, sum(free)) for f in free]
+    for s, f in enumerate(free):
+        dealt[s] += min(f - dealt[s], n - sum(dealt), 1)
+    return dealt
+
+
+def _gathered(labels: DataFrame, places: list[int]) -> DataFrame:
+    """Lay the groups that are in several shards into the free places, one after the other."""
+    apart = labels.groupBy(*_GROUP).agg(F.min("shard").alias("low"), F.max("shard").alias("high")).filter("low < high").select(*_GROUP).checkpoint()
+    settled = labels.join(apart, _GROUP, "left_anti").checkpoint()
+    moved = _filled(labels.join(apart, _GROUP).drop("shard"), _room(settled, places), F.xxhash64(*_GROUP))
+    return settled.unionByName(moved).checkpoint()
+
+
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` of every document.
 
@@ -91,24 +146,24 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
         F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("g1"),
         F.when(F.col("text").isNotNull(), F.xxhash64(F.lit("second"), "text")).alias("g2"),
     ).checkpoint()
-    groups = rows.filter("g1 is not null").groupBy(*_GROUP).count().filter("count > 1").drop("count").checkpoint()
-    linked = rows.join(groups, _GROUP)
+    groups = rows.filter("g1 is not null").groupBy(*_GROUP).count().filter("count > 1").checkpoint()
     alone = rows.join(groups, _GROUP, "left_anti")
     total = rows.count()
     places = [total // shards + (s < total % shards) for s in range(shards)]
 
-    dealt = numbered(linked.withColumn("all", F.lit(0)), "all", F.xxhash64("doc_id"), "turn")
-    labels = dealt.withColumn("shard", (F.col("turn") % shards).cast("int")).drop("all", "turn").checkpoint()
-    labels = propagate(labels, places)
-
-    load = {r["shard"]: r["count"] for r in labels.groupBy("shard").count().collect()}
-    ends, end = [], 0
-    for s, n in enumerate(places):
-        end += n - load.get(s, 0)
-        ends.append(end)
-    filled = numbered(alone.withColumn("all", F.lit(0)), "all", F.xxhash64("doc_id"), "turn")
-    first_open = F.size(F.filter(F.array(*[F.lit(e).cast("long") for e in ends]), lambda e: e <= F.col("turn")))
-    rest = filled.withColumn("shard", first_open.cast("int")).drop("all", "turn")
+    large = groups.filter(F.col("count") * LARGE_PART > total // shards).orderBy(F.desc("count"), *_GROUP).collect()
+    free = list(places)
+    homes = packed([r["count"] for r in large], free)
+    homes = [(r["g1"], r["g2"], i, parts) for i, (r, parts) in enumerate(zip(large, homes))]
+    homes = F.broadcast(docs.sparkSession.createDataFrame(homes, "g1 long, g2 long, home int, parts array<struct<shard: int, end: long>>"))
+    turns = numbered(rows.join(homes, _GROUP), "home", F.xxhash64("doc_id"), "turn")
+    home = F.get(F.filter("parts", lambda p: p["end"] > F.col("turn")), F.lit(0))["shard"]
+    whole = turns.withColumn("shard", home).drop("home", "parts", "turn").checkpoint()
+
+    linked = rows.join(groups.drop("count"), _GROUP).join(homes, _GROUP, "left_anti").checkpoint()
+    labels = _filled(linked, _even_part(linked.count(), free), F.xxhash64("doc_id")).checkpoint()
+    labels = whole.unionByName(_gathered(propagate(labels, free), free))
+    rest = _filled(alone, _room(labels, places), F.xxhash64("doc_id"))
     placed = labels.unionByName(rest).select("doc_id", "size", "text_crc32", "shard")
     return numbered(placed.checkpoint(), "shard", F.xxhash64("doc_id"), "slot")
 

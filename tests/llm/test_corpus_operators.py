@@ -225,3 +225,16 @@ def test_shards_are_even_and_groups_stay_together(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sum(len(groups[f"pair{i}"]) == 1 for i in range(40)) >= 32 and len(groups["hot"]) < 8  # by chance, about 5 pairs
     assert sharding.shard_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_groups_are_parted_only_where_no_shard_has_room(spark):
+    texts = [f"large{i % 8}" for i in range(8 * 700)] + [f"pair{i // 2}" for i in range(6000)] + [f"alone{i}" for i in range(4400)]
+    found = sharding.shard_documents(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    groups = collections.defaultdict(set)
+    for r in found:
+        groups[texts[r["doc_id"]]].add(r["shard"])
+    assert set(collections.Counter(r["shard"] for r in found).values()) == {1000}
+    assert all(len(groups[f"large{i}"]) == 1 for i in range(8))
+    assert sum(len(groups[f"pair{i}"]) > 1 for i in range(3000)) < 16
+    assert sharding.packed([250, 60, 50], free := [100, 100, 100, 100]) == [[(0, 100), (1, 200), (2, 250)], [(3, 60)], [(2, 50)]]
+    assert free == [0, 0, 0, 40]
