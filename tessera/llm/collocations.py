@@ -35,7 +35,7 @@ END = "."
 #: Words counted at a time. The cube of so many different words fits into 63 bits.
 WINDOW = 1 << 20
 #: Text bytes for each bucket, which bounds the edges that a worker adds up at once.
-BUCKET_BYTES = 12 << 20
+BUCKET_BYTES = 4 << 20
 #: Pairs with more than this part of all words in a sample are spread over buckets.
 HOT_SHARE = 1 / 500
 COUNTS = "lang string, phrase string, size int, n long, unary boolean"

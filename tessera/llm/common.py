@@ -30,26 +30,30 @@ def slices(text: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield text.slice(start)
 
 
-def sampled_passages(
-    docs: DataFrame, label: str, per_label: int, passage_chars: int = 2000, id_col: str = "doc_id"
-) -> DataFrame:
-    """About ``per_label`` rows of each value of ``label``, with one passage of each text.
-
-    Rows are chosen by a hash of their id, so a rerun chooses the same ones.
-    The passage starts where that hash says and has at most ``passage_chars``
-    characters, which bounds what a driver-side fit receives by the number of
-    labels alone.
-    """
-    counts = {r[0]: r[1] for r in docs.groupBy(label).count().collect()}
+def sampled_ids(rows: DataFrame, label: str, per_label: int, id_col: str = "doc_id") -> DataFrame:
+    """About ``per_label`` rows of each value of ``label``, chosen by a hash of their id, so a rerun chooses the same ones."""
+    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     if not counts:
-        return docs.select(F.lit("").alias("passage"), label).limit(0)
+        return rows.limit(0)
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_label / n))])
     h = F.xxhash64(F.col(id_col), F.lit("sample"))
     uniform = F.pmod(h, F.lit(1 << 30)) / float(1 << 30)
-    chosen = docs.filter(uniform < share[F.col(label)])
-    room = F.greatest(F.length("text") - passage_chars, F.lit(0)) + 1
+    return rows.filter(uniform < share[F.col(label)])
+
+
+def passage(chars: int, id_col: str = "doc_id") -> Column:
+    """At most ``chars`` characters of ``text`` as ``passage``, from where a hash of the id says."""
+    room = F.greatest(F.length("text") - chars, F.lit(0)) + 1
     start = (F.pmod(F.xxhash64(F.col(id_col), F.lit("start")), room) + 1).cast("int")
-    return chosen.select(F.substring(F.col("text"), start, F.lit(passage_chars)).alias("passage"), label)
+    return F.substring(F.col("text"), start, F.lit(chars)).alias("passage")
+
+
+def sampled_passages(docs: DataFrame, label: str, per_label: int, passage_chars: int = 2000) -> DataFrame:
+    """A passage of about ``per_label`` documents of each value of ``label``.
+
+    What a driver-side fit receives is bounded by the number of labels alone.
+    """
+    return sampled_ids(docs, label, per_label).select(passage(passage_chars), label)
 
 
 def numbered(df: DataFrame, key: str, spread: Column, name: str, rows_per_task: int = 100_000) -> DataFrame:

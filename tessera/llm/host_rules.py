@@ -87,7 +87,7 @@ def host_rates(measured: DataFrame) -> DataFrame:
     all the way to the common mean by a prior of very many documents.
     """
     hosts = measured.filter(F.col("host").isNotNull()).groupBy("host").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("base_failed").alias("failed")
+        F.count(F.lit(1)).alias("n"), F.count_if("rules_failed").alias("failed")
     )
     share = F.col("failed") / F.col("n")
     all_hosts = hosts.agg(
@@ -103,11 +103,12 @@ def host_rates(measured: DataFrame) -> DataFrame:
 
 
 def apply_rules(docs: DataFrame, host: str = "source", max_host_rate: float = MAX_HOST_RATE) -> DataFrame:
-    """Measures and verdict of every document: ``doc_id``, ``host``, the measures, ``base_failed``, ``host_rate``, ``kept``.
+    """Measures and verdict of every document: ``doc_id``, ``host``, the measures, ``base_failed``, ``rules_failed``, ``host_rate``, ``kept``.
 
-    A document fails on its own with fewer than 50 words, with more than half
-    of its words in repeated windows, with more than one symbol per ten words,
-    or when more than half of its lines repeat an earlier one. Its host fails
+    ``base_failed`` marks fewer than 50 words, or more than half of the words
+    in repeated windows. ``rules_failed`` also marks more than one symbol per ten words,
+    and texts of which more than half of the lines repeat an earlier one; it
+    decides on the document and counts against its host. A host fails
     with a rate above ``max_host_rate`` or above what is usual for all hosts.
     Documents without a host are judged on their own alone. Other columns are
     not read.
@@ -118,15 +119,15 @@ def apply_rules(docs: DataFrame, host: str = "source", max_host_rate: float = MA
     # Written once: the hosts are counted from it and the verdicts joined back to it.
     wordy = (n >= 50) & (100 * repeated <= 50 * n)
     clean = (10 * F.col("n_symbols") <= n) & (2 * F.col("n_dup_lines") <= F.col("n_lines"))
-    measured = measured.withColumn("base_failed", ~(wordy & clean)).checkpoint()
+    measured = measured.withColumn("base_failed", ~wordy).withColumn("rules_failed", ~(wordy & clean)).checkpoint()
     rates = host_rates(measured).select("host", F.col("rate").alias("host_rate"), "usual").checkpoint()
     judged = measured.join(rates, "host", "left")
     passed = F.coalesce(F.col("host_rate") <= F.least(F.lit(max_host_rate), "usual"), F.lit(True))
-    return judged.withColumn("kept", ~F.col("base_failed") & passed).drop("usual")
+    return judged.withColumn("kept", ~F.col("rules_failed") & passed).drop("usual")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule measures of every document and whether it is kept."""
     judged = apply_rules(read_table(spark, data_dir, "documents", "doc_id", "source", "text"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *measures, "base_failed", "kept", "host", "host_rate")
+    return judged.select("doc_id", *measures, "base_failed", "kept", "rules_failed", "host", "host_rate")

@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import held_out, sampled_passages, slices
+from tessera.llm.common import held_out, passage, sampled_ids, slices
 from tessera.llm.shingle_join import band_keys, shingle_sets
 from tessera.tables import read_table
 
@@ -50,33 +50,43 @@ class SpanTagger:
     def level(self, word: str) -> int:
         return min(LEVELS - 1, math.ceil(self.evidence.get(word[:STEM], 0.0)))
 
-    def marginals(self, levels: np.ndarray, gaps: np.ndarray, chain: np.ndarray) -> np.ndarray:
+    def marginals(self, levels: np.ndarray, gaps: np.ndarray, rest: np.ndarray, chain: np.ndarray) -> np.ndarray:
         """Probability that each word with evidence is toxic.
 
-        ``gaps`` are the words without evidence before it, ``chain`` its
-        document; documents come one after the other.
+        ``gaps`` are the words without evidence before it, ``rest`` all words
+        after it, ``chain`` its document; documents come one after the other.
         """
         if not len(levels):
             return np.zeros(0)
-        plain = np.exp(self.transition) * np.exp(self.emission[0])
-        values, vectors = np.linalg.eig(plain)
+        move, plain = np.exp(self.transition), np.exp(self.emission[0])
+        values, vectors = np.linalg.eig(move * plain)
         order = np.argsort(-np.abs(values))
         vectors, ratio = vectors[:, order], values[order[1]] / values[order[0]]
         inverse = np.linalg.inv(vectors)
-        powers = np.ones((len(gaps), 2))
-        powers[:, 1] = ratio ** gaps.astype(float)
-        step = np.einsum("ij,nj,jk->nik", vectors, powers, inverse) @ np.exp(self.transition)
+
+        def run(words: np.ndarray) -> np.ndarray:
+            """What so many words without evidence do to a row of weights, but for a common factor."""
+            powers = np.ones((len(words), 2))
+            powers[:, 1] = ratio ** words.astype(float)
+            return np.einsum("ij,nj,jk->nik", vectors, powers, inverse)
+
+        step = run(gaps) @ move
         own = np.exp(self.emission[levels])
         starts = np.flatnonzero(np.concatenate([[True], chain[1:] != chain[:-1]]))
         lengths = np.diff(np.append(starts, len(chain)))
-        forward, backward = np.empty((len(levels), 2)), np.ones((len(levels), 2))
-        for k in range(lengths.max()):
+        ends = starts + lengths - 1
+        forward, backward = np.empty((len(levels), 2)), np.empty((len(levels), 2))
+        # Nothing leads to the first word of a document, and nothing follows its last.
+        led = np.einsum("i,nij->nj", plain, run(np.maximum(gaps[starts] - 1, 0)) @ move)
+        first = np.where(gaps[starts, None] > 0, led, 1.0) * own[starts]
+        forward[starts] = first / first.sum(1, keepdims=True)
+        last = run(rest[ends]).sum(2)
+        backward[ends] = last / last.sum(1, keepdims=True)
+        for k in range(1, lengths.max()):
             at = starts[lengths > k] + k
-            before = forward[at - 1] if k else np.ones((len(at), 2))
-            now = np.einsum("ni,nij->nj", before, step[at]) * own[at]
+            now = np.einsum("ni,nij->nj", forward[at - 1], step[at]) * own[at]
             forward[at] = now / now.sum(1, keepdims=True)
-        for k in range(1, lengths.max()):
-            at = (starts + lengths - 1)[lengths > k] - k
+            at = ends[lengths > k] - k
             now = np.einsum("nij,nj->ni", step[at + 1], own[at + 1] * backward[at + 1])
             backward[at] = now / now.sum(1, keepdims=True)
         both = forward * backward
@@ -98,7 +108,7 @@ class SpanTagger:
             first = np.concatenate([[0], np.cumsum(sizes)])[chain]
             same = np.concatenate([[False], chain[1:] == chain[:-1]])
             gaps = np.where(same, hits - np.concatenate([[0], hits[:-1]]) - 1, hits - first)
-            found = self.marginals(levels[hits], gaps, chain)
+            found = self.marginals(levels[hits], gaps, first + sizes[chain] - 1 - hits, chain)
             codes = flat.indices.to_numpy(zero_copy_only=False)[hits].astype(np.int64)
             scores = self.document_scores(toxic_words(found, chain, codes, len(part)))
             spans: dict[int, list] = {}
@@ -200,10 +210,10 @@ def fit(passages: list[str], toxic: list[int], steps: int = 60) -> SpanTagger:
     seen = np.unique(np.concatenate(chains))
     model.emission = np.stack([np.interp(np.arange(LEVELS), seen, w[seen]) for w in model.emission.T], axis=1)
     hits = [np.flatnonzero(own) for own in chains]
-    flat = np.concatenate(hits)
     chain = np.repeat(np.arange(len(chains)), [len(h) for h in hits])
     gaps = np.concatenate([np.diff(h, prepend=-1) - 1 for h in hits])
-    found = model.marginals(np.concatenate([own[h] for own, h in zip(chains, hits)]), gaps, chain) if len(flat) else np.zeros(0)
+    rest = np.concatenate([len(own) - 1 - h for own, h in zip(chains, hits)])
+    found = model.marginals(np.concatenate([own[h] for own, h in zip(chains, hits)]), gaps, rest, chain)
     names: dict[str, int] = {}
     own_words = [w for w, h in zip(words, half) if not h]
     codes = np.array([names.setdefault(own[i], len(names)) for own, h in zip(own_words, hits) for i in h], np.int64)
@@ -216,11 +226,12 @@ def _fit_field(model: SpanTagger, chains: list[np.ndarray], tags: list[np.ndarra
     """Gradient ascent on the likelihood of the tags; observed minus expected counts are its gradient."""
     length = 200
     pieces = [(c[i : i + length], t[i : i + length]) for c, t in zip(chains, tags) for i in range(0, len(c), length)]
-    pieces = [p for p in pieces if len(p[0]) == length or p[0].any()][:600]
-    levels, truth, real = (np.zeros((len(pieces), length), np.int64) for _ in range(3))
-    for row, (own, tag) in enumerate(pieces):
-        levels[row, : len(own)], truth[row, : len(own)], real[row, : len(own)] = own, tag, 1
-    both = (real[:, 1:] * real[:, :-1]).astype(float)
+    # Pieces that are alike, as most without evidence are, become one that counts several times.
+    alike = Counter((own.astype(np.int8).tobytes(), tag.astype(np.int8).tobytes()) for own, tag in pieces)
+    levels, truth, real = (np.zeros((len(alike), length), np.int64) for _ in range(3))
+    for row, ((own, tag), times) in enumerate(alike.items()):
+        levels[row, : len(own)], truth[row, : len(own)], real[row, : len(own)] = (*(np.frombuffer(x, np.int8) for x in (own, tag)), times)
+    both = real[:, 1:].astype(float)
     seen = np.zeros((LEVELS, 2))
     np.add.at(seen, (levels, truth), real)
     moves = np.zeros((2, 2))
@@ -267,8 +278,9 @@ def fit_on(docs: DataFrame, labels: DataFrame, per_label: int = 2500) -> SpanTag
     only, every document gets the same low score.
     """
     known = labels.filter(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    texts = docs.filter(F.col("text").isNotNull()).select("doc_id", "text")
-    rows = sampled_passages(texts.join(known, "doc_id"), "toxic", per_label, passage_chars=4000).collect()
+    chosen = F.broadcast(sampled_ids(known, "toxic", per_label))
+    texts = docs.filter(F.col("text").isNotNull()).select("doc_id", "text").join(chosen, "doc_id")
+    rows = texts.select(passage(4000), "toxic").collect()
     return fit([r["passage"] for r in rows], [r["toxic"] for r in rows])
 
 

@@ -111,6 +111,7 @@ def test_rule_measures_equal_brute_force(spark):
         lines = [x for x in text.split("\n") if x.strip(" \t\n\x0b\f\r")]
         want = (len(words), sum(map(len, words)), text.count("#"), len(lines) - len(set(lines)), len(covered))
         assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == want
+        assert r["base_failed"] == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
 
 
 def test_windows_keep_their_whole_hash(spark):
@@ -136,7 +137,7 @@ def test_symbols_and_repeated_lines_fail_and_outlying_hosts_go(spark):
     rows = [(i, symbols if i % 10 < 4 else good, "odd") for i in range(200)]
     rows += [(1000 + i, lines if i % 200 < 20 else good, f"ok{i // 200}") for i in range(4000)]
     found = {r["doc_id"]: r for r in host_rules.apply_rules(spark.createDataFrame(rows, SCHEMA + ", source string")).collect()}
-    assert all(found[i]["base_failed"] == (text != good) for i, text, _ in rows)
+    assert all(found[i]["rules_failed"] == (text != good) and not found[i]["base_failed"] for i, text, _ in rows)
     assert all(found[i]["kept"] == (text == good and host != "odd") for i, text, host in rows)
 
 

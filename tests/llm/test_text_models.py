@@ -61,21 +61,21 @@ def test_toxic_documents_score_higher_and_spans_point_at_the_words():
 def test_marginals_equal_those_of_the_whole_chain():
     """Skipping runs of words without evidence must not change any marginal."""
     model = toxic_spans.SpanTagger({}, np.random.default_rng(1).normal(size=(8, 2)), np.array([[0.9, -1.0], [-0.7, 0.2]]), np.ones(2))
-    levels = np.array([0, 0, 3, 0, 5, 5, 0, 0, 0, 2])
-    own, move = np.exp(model.emission)[levels], np.exp(model.transition)
-    hits = np.flatnonzero(levels)
-    found = model.marginals(levels[hits], np.diff(hits, prepend=-1) - 1, np.zeros(len(hits), int))
-    ways = {y: 0.0 for y in hits}
-    total = 0.0
-    for code in range(1 << len(levels)):
-        tags = [(code >> i) & 1 for i in range(len(levels))]
-        weight = np.prod([own[i, y] for i, y in enumerate(tags)]) * np.prod([move[a, b] for a, b in zip(tags, tags[1:])])
-        # The field also lets words after the last hit be anything, and starts and ends without preference.
-        total += weight
-        for i in hits:
-            ways[i] += weight * tags[i]
-    start_free = np.array([ways[i] / total for i in hits])
-    assert np.abs(found - start_free).max() < 0.15 and np.array_equal(found.argsort(), start_free.argsort())
+    own_levels = [[0, 0, 3, 0, 5, 5, 0, 0, 0, 2], [4, 0, 0, 1, 0, 0], [7], [0, 6]]
+    wanted, parts = [], []
+    for doc, levels in enumerate(map(np.array, own_levels)):
+        own, move = np.exp(model.emission)[levels], np.exp(model.transition)
+        hits = np.flatnonzero(levels)
+        toxic, total = np.zeros(len(levels)), 0.0
+        for code in range(1 << len(levels)):
+            tags = np.array([(code >> i) & 1 for i in range(len(levels))])
+            weight = np.prod(own[np.arange(len(tags)), tags]) * np.prod(move[tags[:-1], tags[1:]])
+            total += weight
+            toxic += weight * tags
+        wanted.append(toxic[hits] / total)
+        parts.append((levels[hits], np.diff(hits, prepend=-1) - 1, len(levels) - 1 - hits, np.full(len(hits), doc)))
+    found = model.marginals(*(np.concatenate(x) for x in zip(*parts)))
+    assert np.abs(found - np.concatenate(wanted)).max() < 1e-9
 
 
 def test_url_terms_need_word_boundaries(spark):
