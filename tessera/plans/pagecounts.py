@@ -3,7 +3,8 @@
 Raw dump lines look like ``project title views bytes``; each file names its
 hour (``pagecounts-YYYYMMDD-HHMMSS.gz``). A line is valid when, after one
 trailing carriage return is removed, it splits on single spaces into exactly
-four non-empty fields and the last two are decimal digits. Titles are
+four non-empty fields and the last two are decimal digits that fit into 64
+bits. Titles are
 percent-decoded as UTF-8 (kept as written when that fails), so spellings of
 the same page that differ only in encoding add up.
 
@@ -44,12 +45,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     body = F.when(line.endswith("\r"), F.expr("substring(line, 1, char_length(line) - 1)")).otherwise(line)
     parts = F.split(body, " ", -1)
     digits = r"^[0-9]+\z"
+    views, size = (F.get(parts, F.lit(i)).try_cast("bigint") for i in (2, 3))
     valid = (
         (F.size(parts) == 4)
         & (F.length(parts[0]) > 0)
         & (F.length(parts[1]) > 0)
         & parts[2].rlike(digits)
         & parts[3].rlike(digits)
+        & views.isNotNull()
+        & size.isNotNull()
     )
     valid = F.coalesce(valid, F.lit(False))
     return lines.select(
@@ -58,8 +62,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         valid.alias("valid"),
         F.when(valid, parts[0]).alias("project"),
         F.when(valid, parts[1]).alias("title"),
-        F.when(valid, parts[2].cast("bigint")).alias("views"),
-        F.when(valid, parts[3].cast("bigint")).alias("bytes"),
+        F.when(valid, views).alias("views"),
+        F.when(valid, size).alias("bytes"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import band_join
+from tessera.operators.quantiles import weighted_median
 from tessera.operators.ranking import top_n
 from tessera.tables import read_table
 
@@ -335,3 +336,23 @@ u AS (SELECT crawl_date, uploader, CAST(sum(views) AS BIGINT) AS views, CAST(sum
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY crawl_date ORDER BY views - prev_views DESC, uploader) AS INTEGER) AS rank FROM u)
 SELECT crawl_date, rank, uploader, views, prev_views, views - prev_views AS growth FROM r WHERE rank <= 20
 """
+
+
+def category_weighted_median_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median rate of each category, every video weighted by its number of ratings."""
+    latest = latest_snapshots(spark, data_dir, "category", "ratings", "rate")
+    rated = latest.filter("ratings > 0 and rate is not null and not isnan(rate)")
+    medians = weighted_median(rated.withColumn("ratings", F.col("ratings").cast("bigint")), "category", "rate", "ratings")
+    return medians.select("category", F.col("rows").alias("videos"), "ratings", F.col("median").alias("median_rate"))
+
+
+CATEGORY_WEIGHTED_MEDIAN_RATE_SQL = f"""
+WITH rated AS (
+  SELECT category, ratings, rate FROM ({LATEST_SNAPSHOTS_SQL}) WHERE ratings > 0 AND rate IS NOT NULL AND NOT isnan(rate)),
+summed AS (
+  SELECT *, sum(ratings) OVER (PARTITION BY category ORDER BY rate) AS upto, sum(ratings) OVER (PARTITION BY category) AS total,
+    count(*) OVER (PARTITION BY category) AS videos
+  FROM rated)
+SELECT category, videos, CAST(total AS BIGINT) AS ratings, min(rate) AS median_rate
+FROM summed WHERE 2 * upto >= total GROUP BY 1, 2, 3
+"""

@@ -236,8 +236,11 @@ def pagecount_vs_stream_reconcile(spark: SparkSession, data_dir: str) -> DataFra
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def sessions_of(reqs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions per client: a pause longer than the gap starts a new one (exactly the gap does not)."""
+def session_pages(reqs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Per client session and page: requests (``k``), edits (``e``) and the time of the last request (``last``).
+
+    A pause longer than the gap starts a new session (exactly the gap does not).
+    """
     rows = reqs.select("client_id", "req_id", "event_time", "project", "page", "action")
     with_prev = with_previous(rows, "client_id", "event_time", "req_id", [])
     pause = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
@@ -246,11 +249,15 @@ def sessions_of(reqs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
         F.when(F.col("prev_event_time").isNull() | (pause > F.lit(gap_seconds * 1_000_000)), F.col("event_time")),
     ).drop("prev_event_time", "prev_req_id")
     marked = running_max(starts, "client_id", "event_time", "req_id", "_start", "session_start")
-    per_page = marked.groupBy("client_id", "session_start", "project", "page").agg(
+    return marked.groupBy("client_id", "session_start", "project", "page").agg(
         F.count(F.lit(1)).alias("k"),
         F.count(F.when(F.col("action") == "edit", 1)).alias("e"),
         F.max("event_time").alias("last"),
     )
+
+
+def sessions_of_pages(per_page: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """One row per session of ``session_pages``."""
     sessions = per_page.groupBy("client_id", "session_start").agg(
         F.sum("k").alias("requests"),
         F.count(F.lit(1)).alias("pages"),
@@ -267,6 +274,11 @@ def sessions_of(reqs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
     )
 
 
+def sessions_of(reqs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Sessions per client: a pause longer than the gap starts a new one (exactly the gap does not)."""
+    return sessions_of_pages(session_pages(reqs, gap_seconds), gap_seconds)
+
+
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of each client: runs of requests separated by pauses longer than thirty minutes."""
     return sessions_of(requests(spark, data_dir, "client_id", "req_id", "event_time", "project", "page", "action"))

@@ -15,6 +15,10 @@ from urllib.parse import urlparse
 from pyspark.sql import SparkSession
 
 
+#: Folders made for local sessions without ``spark.checkpoint.dir``, by application.
+_private_roots: dict[str, str] = {}
+
+
 def get_session(app_name: str) -> SparkSession:
     """Return the active session, or start one under ``app_name``.
 
@@ -44,14 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     conf = spark.sparkContext.getConf()
     root = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+    root = root or _private_roots.get(spark.sparkContext.applicationId)
     if root:
         return root.rstrip("/")
     if not _is_local_master(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="tessera-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    # The setting itself cannot change while a session runs.
+    root = _private_roots[spark.sparkContext.applicationId] = tempfile.mkdtemp(prefix="tessera-checkpoints-")
     spark.sparkContext.setCheckpointDir(root)
     return root
 

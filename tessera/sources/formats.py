@@ -99,14 +99,15 @@ def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> CsvRead:
     """Read CSV with an explicit schema; malformed lines are kept in a corrupt column and counted.
 
     The corrupt column is only filled for lines whose every column is parsed,
-    so the count runs over the cached full rows, not a pruned projection.
+    so the count reads all columns, in a scan of its own.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     reader = spark.read.schema(with_corrupt).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
-    raw = reader.option("nullValue", NULL_MARKER).option("emptyValue", "").csv(path).cache()
-    malformed = raw.filter(F.col(CORRUPT).isNotNull()).count()
+    raw = reader.option("nullValue", NULL_MARKER).option("emptyValue", "").csv(path)
+    whole = F.when(F.col(CORRUPT).isNotNull(), F.xxhash64(*schema.fieldNames()))
+    malformed = raw.agg(F.count(whole)).first()[0]
     return CsvRead(raw.filter(F.col(CORRUPT).isNull()).drop(CORRUPT), malformed)
 
 

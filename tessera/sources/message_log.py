@@ -112,15 +112,18 @@ def classify_messages(log: DataFrame) -> DataFrame:
     Output columns: the decoded columns, ``status`` and the raw ``value``.
     Works on batch and streaming frames alike.
 
-    The JSON parse and the text checks are produced by a one-element
-    ``explode``: filters on the status then stay above the generator instead
-    of being pushed below it with a copy of the parse, so each value is parsed
-    once.
+    The JSON parse, its first element and the text checks are each produced by
+    a one-element ``explode``: what uses them then stays above the generator
+    instead of being pushed below it with a copy of the parse, so each value is
+    parsed once.
     """
     text = F.col("value").cast("string")
     # The parser ignores what follows a complete value. In a list with a closing 0, it cannot.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    value = F.try_variant_get(listed, "$[0]", "variant")
+    listing = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    log = log.select("topic", "partition", "offset", "timestamp", "value", F.explode(F.array(listing)).alias("_listed"))
+    element = F.explode(F.array(F.try_variant_get("_listed", "$[0]", "variant"))).alias("_element")
+    log = log.select("*", element)
+    listed, value = F.col("_listed"), F.col("_element")
     parsed = F.struct(
         text.isNull().alias("null_value"),
         F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("is_text"),

@@ -4,7 +4,7 @@ Each input partition is a group of whole files (gzip files cannot be split),
 assigned round-robin in name order, so every line is read by exactly one
 task whatever the number of partitions. The reader parses each line with the
 dump rules of ``tessera.plans.pagecounts`` (four space-separated fields, the
-last two decimal digits, one trailing carriage return ignored) and yields
+last two decimal digits within 64 bits, one trailing carriage return ignored) and yields
 typed rows for valid lines only.
 
 Register with ``spark.dataSource.register(PagecountDumpSource)`` and read with
@@ -33,6 +33,8 @@ DUMP_SCHEMA = StructType(
 
 FILE_HOUR = re.compile(r"pagecounts-(\d{8}-\d{6})")
 DIGITS = re.compile(r"[0-9]+")
+#: The largest number of a ``LongType`` column.
+LARGEST = (1 << 63) - 1
 
 
 def parse_dump_line(line: str):
@@ -44,7 +46,8 @@ def parse_dump_line(line: str):
         return None
     if not (DIGITS.fullmatch(parts[2]) and DIGITS.fullmatch(parts[3])):
         return None
-    return parts[0], parts[1], int(parts[2]), int(parts[3])
+    views, size = (int(x) if len(x.lstrip("0")) < 20 else LARGEST + 1 for x in parts[2:])
+    return (parts[0], parts[1], views, size) if max(views, size) <= LARGEST else None
 
 
 def file_hour(name: str) -> dt.datetime | None:

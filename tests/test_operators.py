@@ -1,4 +1,7 @@
 import datetime as dt
+import os
+import subprocess
+import sys
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -83,3 +86,17 @@ def test_key_bucket_is_md5_prefix_mod_100(spark):
     ids = [0, 1, 7, 123456789, -5]
     got = [r[0] for r in spark.createDataFrame([(i,) for i in ids], "id long").select(key_bucket("id")).collect()]
     assert got == [int(hashlib.md5(str(i).encode()).hexdigest()[:8], 16) % 100 for i in ids]
+
+
+def test_checkpoints_of_a_session_without_settings():
+    """A plain local session gets a private folder; it needs a process of its own, since the tests' session has one set."""
+    code = """
+from pyspark.sql import SparkSession
+from tessera.session import checkpoint_root, scratch_path
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+root = checkpoint_root(spark)
+assert root == checkpoint_root(spark) and scratch_path(spark, "x").startswith(root)
+assert spark.range(3).checkpoint().count() == 3
+"""
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    subprocess.run([sys.executable, "-c", code], check=True, env=environment, timeout=120)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import pagecounts as pc
+from tessera.sources.pagecount_source import parse_dump_line
 from tests import brute_pagecounts as brute
 from tests.compare import assert_same_rows, spark_frame
 
@@ -204,3 +205,12 @@ def test_hours_above_the_usual_week(spark):
     # Hour 169 looks back to hours 1, 2 and 168; nothing lies in the week before hour 400.
     assert got == {61: 15.0, 400: 31.0}
     assert pc.above_usual(hourly, 10.0).count() == 1
+
+
+def test_numbers_beyond_64_bits_are_no_valid_counts(spark):
+    largest = (1 << 63) - 1
+    lines = [f"en A {largest} 1", f"en A {largest + 1} 1", "en A 1 99999999999999999999", f"en A {'0' * 30}7 1"]
+    rows = [("pagecounts-20240301-000000.gz", i, line) for i, line in enumerate(lines)]
+    parsed = pc.parse_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    assert [r["views"] for r in parsed.orderBy("line_no").collect()] == [largest, None, None, 7]
+    assert [p and p[2] for p in map(parse_dump_line, lines)] == [largest, None, None, 7]

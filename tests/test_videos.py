@@ -15,6 +15,7 @@ CASES = [
     (v.video_related_summary, v.VIDEO_RELATED_SUMMARY_SQL),
     (v.uploader_top_videos, v.UPLOADER_TOP_VIDEOS_SQL),
     (v.uploader_growth_leaders, v.UPLOADER_GROWTH_LEADERS_SQL),
+    (v.category_weighted_median_rate, v.CATEGORY_WEIGHTED_MEDIAN_RATE_SQL),
 ]
 
 
