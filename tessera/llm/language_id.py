@@ -137,9 +137,12 @@ def fit(passages: list[str], labels: list[str], hidden: int = 12, steps: int = 7
     by_length: dict[int, tuple[list[bytes], list[int]]] = {}
     for passage, label in zip(passages, labels):
         for word in passage.encode().split():
-            words, tags = by_length.setdefault(min(len(word), LONGEST), ([], []))
-            words.append(word[:LONGEST])
-            tags.append(languages.index(label))
+            # Long words are read in parts, here as in prediction.
+            for start in range(0, len(word), LONGEST):
+                part = word[start : start + LONGEST]
+                words, tags = by_length.setdefault(len(part), ([], []))
+                words.append(part)
+                tags.append(languages.index(label))
     pools = [(np.frombuffer(b"".join(w), np.uint8).reshape(len(w), n), np.array(t)) for n, (w, t) in by_length.items()]
     p: Params = {}
     for side in "fb":
