@@ -74,12 +74,15 @@ def _judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
             ids = np.concatenate([ids, new["req_id"].to_numpy(np.int64)])
             searchers = np.concatenate([searchers, new["client_id"].to_numpy(np.int64)])
             searched = np.concatenate([searched, new["at"].to_numpy(np.int64)])
-            yield new[["req_id", "client_id", "project", "page", "event_time"]].assign(told=WAITING)
+            if len(new):
+                yield new[["req_id", "client_id", "project", "page", "event_time"]].assign(told=WAITING)
     done = answered(searchers, searched, viewers, viewed)
-    yield _told(ids[done], ANSWERED)
+    if done.any():
+        yield _told(ids[done], ANSWERED)
     now = state.getCurrentWatermarkMs() * 1000
     over = ~done & (searched + WAIT < now)
-    yield _told(ids[over], NOWHERE)
+    if over.any():
+        yield _told(ids[over], NOWHERE)
     ids, searchers, searched = (x[~done & ~over] for x in (ids, searchers, searched))
     end = (int(key[0]) + 1) * HOUR
     if end < now and not len(ids):
