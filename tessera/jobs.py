@@ -12,8 +12,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.ml import features, models
-from tessera.plans import exchange, history, notes, pagecounts, ratings, snapshots, videos, views
+from tessera.ml import features, models, outlook
+from tessera.plans import erasure, exchange, history, link_density, notes, pagecounts, ratings, snapshots, standing, videos, views
 from tessera.session import get_session
 from tessera.streaming import ingest, rating_upsert, view_jobs, word_count
 
@@ -50,6 +50,11 @@ JOBS: dict[str, Job] = {
     "current_ratings": rating_upsert.rating_stream_upsert,
     "note_word_stream": word_count.note_stream_word_count,
     "movie_rating_summary": ratings.movie_rating_summary,
+    "movie_standing_history": standing.movie_standing_history,
+    "member_erasure": erasure.member_erasure,
+    "member_return_prediction": outlook.member_return_prediction,
+    "page_view_forecast": outlook.page_view_forecast,
+    "video_neighbour_density": link_density.video_neighbour_density,
     "movie_top_rated": ratings.movie_top_rated,
     "rater_cohorts": ratings.rater_monthly_cohorts,
     "genre_decade_report": ratings.genre_decade_sql,
