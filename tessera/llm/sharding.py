@@ -1,13 +1,13 @@
 """Sharding that keeps linked documents together, by balanced label propagation.
 
-Documents with equal texts are linked. Large groups come first, each whole into
+Documents are linked by equal texts and by lines that their texts share. Copies
+of one text move as a unit. Large groups of copies come first, each whole into
 a shard with room for it. The other linked documents start spread evenly over
-the free places. In each round every document asks to move to the shard that
-holds most of its neighbours, and a pair of shards exchanges as many documents
-as both directions and the free places allow, so no shard ever outgrows its
-share. Groups that are still apart when nobody can move are laid into the free
-places one after the other, which parts at most one group at each shard's end.
-Documents without links then fill the shards up to exactly equal counts.
+the free places. In each round, every shared line pulls towards the shard that
+holds most of its documents, and every text asks to move to the shard where most of its lines pull.
+Between two shards, as many documents may move as both directions and the free
+places allow. What a shard then holds beyond its share is laid into free places
+elsewhere, and documents without links fill the shards up to exactly equal counts.
 """
 
 from __future__ import annotations
@@ -15,69 +15,94 @@ from __future__ import annotations
 from collections import defaultdict
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import numbered
 from tessera.session import checkpoint_root
 from tessera.tables import read_table
 
-ROUNDS = 8
+ROUNDS = 6
 #: A group is large with more than this part of a shard, so there are few large groups for each shard.
 LARGE_PART = 64
+#: Texts that want to move between the same two shards are admitted in this many steps.
+STEPS = 1024
 _GROUP = ["g1", "g2"]
+#: Copies of a text that started in one shard; only a group at a shard's end starts in two.
+_UNIT = [*_GROUP, "part"]
 
 
-def _wishes(labels: DataFrame, share: int) -> DataFrame:
-    """Each linked document with ``target``, the shard it would join its neighbours in.
+def _text_hashes() -> list[Column]:
+    return [F.xxhash64("text").alias("g1"), F.xxhash64(F.lit("second"), "text").alias("g2")]
 
-    That is the shard with most of its group. A group that needs several shards
-    has as many targets; its documents outside of them choose by their id.
+
+def shared_lines(docs: DataFrame, most: int) -> DataFrame:
+    """``g1``, ``g2`` and ``line`` (a hash) for the lines that different texts share.
+
+    Lines in more than ``most`` documents fit into no shard and pull nowhere.
+    There are at most total / most times the mean number of lines of a document
+    of them, so they are broadcast, and their rows drop out before the join.
+    """
+    lines = F.explode(F.array_distinct(F.transform(F.split("text", "\n"), F.trim))).alias("line")
+    found = docs.filter("text is not null").select(*_text_hashes(), lines).filter("line <> ''")
+    held = found.groupBy(*_GROUP, F.xxhash64("line").alias("line")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    sizes = held.groupBy("line").agg(F.sum("n").alias("docs"), F.count(F.lit(1)).alias("texts")).filter("texts > 1").checkpoint()
+    common = F.broadcast(sizes.filter(F.col("docs") > most).select("line"))
+    kept = held.join(common, "line", "left_anti")
+    return kept.join(sizes.filter(F.col("docs") <= most), "line", "left_semi").select(*_GROUP, "line")
+
+
+def wishes(units: DataFrame, links: DataFrame) -> DataFrame:
+    """``units`` (``g1``, ``g2``, ``part``, ``shard``, ``n`` documents) with ``target``, the shard each would move to.
+
+    A text without shared lines stays, and so does one whose own shard pulls as much as any other.
     """
-    votes = labels.groupBy(*_GROUP, "shard").agg(F.count(F.lit(1)).alias("n"))
-    by_votes = F.struct((-F.col("n")).alias("less"), F.xxhash64("g1", "shard").alias("tie"), "shard")
-    ranked = votes.groupBy(*_GROUP).agg(F.sort_array(F.collect_list(by_votes)).alias("ranked"), F.sum("n").alias("total"))
-    needed = F.least(F.size("ranked"), F.ceil(F.col("total") / share).cast("int"))
-    targets = ranked.select(*_GROUP, F.transform(F.slice("ranked", F.lit(1), needed), lambda x: x["shard"]).alias("targets"))
-    chosen = F.get("targets", F.pmod(F.xxhash64("doc_id"), F.size("targets")).cast("int"))
-    settled = F.array_contains("targets", F.col("shard"))
-    return labels.join(targets.checkpoint(), _GROUP).withColumn("target", F.when(settled, F.col("shard")).otherwise(chosen)).drop("targets")
+    at = units.join(links, _GROUP)
+    votes = at.groupBy("line", "shard").agg(F.sum("n").alias("n"))
+    pulls = votes.groupBy("line").agg(F.max(F.struct("n", F.xxhash64("line", "shard").alias("tie"), "shard"))["shard"].alias("pull"))
+    asked = at.join(pulls, "line").groupBy(*_UNIT, "shard", "pull").agg(F.count(F.lit(1)).alias("lines"))
+    best = F.max(F.struct("lines", (F.col("pull") == F.col("shard")).alias("stays"), "pull"))["pull"].alias("target")
+    targets = asked.groupBy(*_UNIT).agg(best)
+    return units.join(targets, _UNIT, "left").withColumn("target", F.coalesce("target", "shard"))
 
 
 def _quotas(wanted: dict[tuple[int, int], int], free: dict[int, int]) -> dict[tuple[int, int], int]:
     """How many documents may move between each two shards: even swaps, then free places."""
     quotas = {(a, b): min(n, wanted.get((b, a), 0)) for (a, b), n in wanted.items()}
     for (a, b), n in sorted(wanted.items()):
-        more = min(n - quotas[a, b], free[b])
+        more = max(0, min(n - quotas[a, b], free[b]))
         quotas[a, b] += more
         free[b] -= more
     return quotas
 
 
-def propagate(labels: DataFrame, places: list[int], rounds: int = ROUNDS) -> DataFrame:
-    """Move linked documents (``doc_id``, ``g1``, ``g2``, ``shard``) towards their neighbours.
+def propagate(units: DataFrame, links: DataFrame, places: list[int], rounds: int = ROUNDS) -> DataFrame:
+    """Move texts (see ``wishes``) towards the texts that they share lines with.
 
-    ``places`` is the most that each shard may hold. Stops when nobody can move.
-    The driver sees counts per pair of shards only.
+    ``places`` is what each shard should hold at most; swaps of texts with
+    unequal numbers of copies can leave a few documents more. Stops when nobody
+    can move. The driver sees counts per pair of shards only.
     """
-    for _ in range(rounds):
-        wishes = _wishes(labels, max(1, *places)).checkpoint()
-        counts = {(r["shard"], r["target"]): r["n"] for r in wishes.groupBy("shard", "target").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for turn in range(rounds):
+        asking = wishes(units, links).checkpoint()
+        counts = {(r["shard"], r["target"]): r["n"] for r in asking.groupBy("shard", "target").agg(F.sum("n").alias("n")).collect()}
         load: dict[int, int] = defaultdict(int)
         for (shard, _), n in counts.items():
             load[shard] += n
-        wanted = {pair: n for pair, n in counts.items() if pair[0] != pair[1]}
-        quotas = _quotas(wanted, {s: p - load[s] for s, p in enumerate(places)})
+        quotas = _quotas({p: n for p, n in counts.items() if p[0] != p[1]}, {s: p - load[s] for s, p in enumerate(places)})
         if not any(quotas.values()):
-            return labels
+            return units
         quota = F.create_map(*[F.lit(x) for (a, b), n in quotas.items() for x in (a * len(places) + b, n)])
-        pair = F.col("shard") * len(places) + F.col("target")
-        movers = wishes.filter("shard <> target").withColumn("pair", pair)
-        # Numbered by group, so that those who may move come from as few groups as possible.
-        ranked = numbered(movers, "pair", F.xxhash64("g1", "g2"), "turn")
-        moved = ranked.withColumn("shard", F.when(F.col("turn") < quota[F.col("pair")], F.col("target")).otherwise(F.col("shard")))
-        labels = wishes.filter("shard = target").drop("target").unionByName(moved.drop("target", "pair", "turn")).checkpoint()
-    return labels
+        pair = F.when(F.col("shard") != F.col("target"), F.col("shard") * len(places) + F.col("target"))
+        # Another order in each round, so that a text too large for one quota doesn't hold up the others for good.
+        asking = asking.withColumn("pair", pair).withColumn("step", F.pmod(F.xxhash64(*_GROUP, F.lit(turn)), F.lit(STEPS)))
+        steps = asking.filter("pair is not null").groupBy("pair", "step").agg(F.sum("n").alias("size"))
+        so_far = F.sum("size").over(Window.partitionBy("pair").orderBy("step"))
+        admitted = steps.withColumn("so_far", so_far).filter(F.col("so_far") <= quota[F.col("pair")]).select("pair", "step", F.lit(True).alias("moves"))
+        # At most STEPS rows for each two shards.
+        moved = asking.join(F.broadcast(admitted), ["pair", "step"], "left")
+        units = moved.select(*_UNIT, F.when(F.col("moves"), F.col("target")).otherwise(F.col("shard")).alias("shard"), "n").checkpoint()
+    return units
 
 
 def packed(sizes: list[int], free: list[int]) -> list[list[tuple[int, int]]]:
@@ -121,12 +146,16 @@ def _even_part(n: int, free: list[int]) -> list[int]:
     return dealt
 
 
-def _gathered(labels: DataFrame, places: list[int]) -> DataFrame:
-    """Lay the groups that are in several shards into the free places, one after the other."""
-    apart = labels.groupBy(*_GROUP).agg(F.min("shard").alias("low"), F.max("shard").alias("high")).filter("low < high").select(*_GROUP).checkpoint()
-    settled = labels.join(apart, _GROUP, "left_anti").checkpoint()
-    moved = _filled(labels.join(apart, _GROUP).drop("shard"), _room(settled, places), F.xxhash64(*_GROUP))
-    return settled.unionByName(moved).checkpoint()
+def _within(labels: DataFrame, places: list[int]) -> DataFrame:
+    """Lay what shards hold beyond their ``places`` into the free places of others, group by group."""
+    over = [s for s, room in enumerate(_room(labels, places)) if room < 0]
+    if not over:
+        return labels
+    full = F.col("shard").isin(over)
+    turns = numbered(labels.filter(full), "shard", F.xxhash64(*_GROUP), "turn").checkpoint()
+    fits = F.col("turn") < F.get(F.array(*[F.lit(p) for p in places]), F.col("shard"))
+    kept = labels.filter(~full).unionByName(turns.filter(fits).drop("turn")).checkpoint()
+    return kept.unionByName(_filled(turns.filter(~fits).drop("turn", "shard"), _room(kept, places), F.xxhash64(*_GROUP))).checkpoint()
 
 
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
@@ -134,22 +163,23 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
 
     Shards differ by one document at most, and ``slot`` numbers each from 0
     without gaps. Size is the UTF-8 length of the text plus 1. Null texts have
-    size 1, no checksum and no links. Only ``doc_id`` and ``text`` are read;
+    size 1, no checksum and no links; blank lines link nothing. Only ``doc_id`` and ``text`` are read;
     rows that repeat a document are sharded like documents of their own.
     """
     checkpoint_root(docs.sparkSession)
-    data = F.col("text").cast("binary")
+    known = F.col("text").isNotNull()
     rows = docs.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(data).alias("text_crc32"),
-        F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("g1"),
-        F.when(F.col("text").isNotNull(), F.xxhash64(F.lit("second"), "text")).alias("g2"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        *[F.when(known, h).alias(g) for g, h in zip(_GROUP, _text_hashes())],
     ).checkpoint()
-    groups = rows.filter("g1 is not null").groupBy(*_GROUP).count().filter("count > 1").checkpoint()
-    alone = rows.join(groups, _GROUP, "left_anti")
     total = rows.count()
     places = [total // shards + (s < total % shards) for s in range(shards)]
+    groups = rows.filter("g1 is not null").groupBy(*_GROUP).count().filter("count > 1").checkpoint()
+    links = shared_lines(docs, total // shards).checkpoint()
+    linked_texts = groups.select(*_GROUP).union(links.select(*_GROUP)).distinct().checkpoint()
+    alone = rows.join(linked_texts, _GROUP, "left_anti")
 
     large = groups.filter(F.col("count") * LARGE_PART > total // shards).orderBy(F.desc("count"), *_GROUP).collect()
     free = list(places)
@@ -160,16 +190,18 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     home = F.get(F.filter("parts", lambda p: p["end"] > F.col("turn")), F.lit(0))["shard"]
     whole = turns.withColumn("shard", home).drop("home", "parts", "turn").checkpoint()
 
-    linked = rows.join(groups.drop("count"), _GROUP).join(homes, _GROUP, "left_anti").checkpoint()
-    labels = _filled(linked, _even_part(linked.count(), free), F.xxhash64("doc_id")).checkpoint()
-    labels = whole.unionByName(_gathered(propagate(labels, free), free))
+    linked = rows.join(linked_texts, _GROUP).join(homes, _GROUP, "left_anti").checkpoint()
+    started = _filled(linked, _even_part(linked.count(), free), F.xxhash64(*_GROUP)).withColumnRenamed("shard", "part").checkpoint()
+    units = started.groupBy(*_UNIT).agg(F.count(F.lit(1)).alias("n")).withColumn("shard", F.col("part")).checkpoint()
+    moved = started.join(propagate(units, links, free).drop("n"), _UNIT).drop("part").checkpoint()
+    labels = whole.unionByName(_within(moved, free))
     rest = _filled(alone, _room(labels, places), F.xxhash64("doc_id"))
     placed = labels.unionByName(rest).select("doc_id", "size", "text_crc32", "shard")
     return numbered(placed.checkpoint(), "shard", F.xxhash64("doc_id"), "slot")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in sixteen shards of equal counts, equal texts together where they fit."""
+    """All documents in sixteen shards of equal counts, with equal texts and texts that share lines together where they fit."""
     placed = shard_documents(read_table(spark, data_dir, "documents", "doc_id", "text"))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",

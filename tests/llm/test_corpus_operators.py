@@ -239,3 +239,54 @@ def test_groups_are_parted_only_where_no_shard_has_room(spark):
     assert sum(len(groups[f"pair{i}"]) > 1 for i in range(3000)) < 16
     assert sharding.packed([250, 60, 50], free := [100, 100, 100, 100]) == [[(0, 100), (1, 200), (2, 250)], [(3, 60)], [(2, 50)]]
     assert free == [0, 0, 0, 40]
+
+
+def _families(count, seed=5):
+    """Texts of five documents each that share four lines, one line of every document's own, and texts without links."""
+    texts = [f"own {f} {d}\n" + "\n".join(f"line {f} {i}" for i in range(4)) for f in range(count) for d in range(5)]
+    texts += [f"alone {i}" for i in range(2 * count)]
+    random.Random(seed).shuffle(texts)
+    return list(enumerate(texts))
+
+
+def _cut_links(rows, found):
+    """The share of document pairs with common lines that lie in different shards."""
+    shard = {r["doc_id"]: r["shard"] for r in found}
+    family = collections.defaultdict(list)
+    for doc, text in rows:
+        if "\n" in text:
+            family[text.split("\n")[1]].append(shard[doc])
+    pairs = [a != b for docs in family.values() for i, a in enumerate(docs) for b in docs[:i]]
+    return sum(pairs) / len(pairs)
+
+
+def test_propagation_brings_documents_with_common_lines_together(spark, monkeypatch):
+    rows = _families(80)
+    made = spark.createDataFrame(rows, SCHEMA)
+    found = sharding.shard_documents(made, shards=8).collect()
+    sizes = collections.Counter(r["shard"] for r in found).values()
+    assert sum(sizes) == len(rows) and max(sizes) - min(sizes) <= 1
+    assert _cut_links(rows, found) < 0.2
+    monkeypatch.setattr(sharding, "propagate", lambda units, links, places: units)
+    assert _cut_links(rows, sharding.shard_documents(made, shards=8).collect()) > 0.7
+
+
+def test_texts_ask_for_the_shard_where_most_of_their_lines_pull(spark):
+    draw = random.Random(8)
+    units = [(t, t, 0, draw.randrange(4), draw.choice([1, 1, 3])) for t in range(60)]
+    links = sorted({(t, t, draw.randrange(25)) for t in range(50) for _ in range(4)})
+    found = sharding.wishes(
+        spark.createDataFrame(units, "g1 long, g2 long, part int, shard int, n long"),
+        spark.createDataFrame(links, "g1 long, g2 long, line long"),
+    ).collect()
+    votes = collections.defaultdict(collections.Counter)
+    for text, _, line in links:
+        votes[line][units[text][3]] += units[text][4]
+    # Where several shards hold as many documents of a line, any of them may pull.
+    tops = {line: {s for s, n in held.items() if n == max(held.values())} for line, held in votes.items()}
+    for r in found:
+        lines = [tops[line] for text, _, line in links if text == r["g1"]]
+        surely = [sum(top == {s} for top in lines) for s in range(4)]
+        perhaps = sum(r["target"] in top for top in lines)
+        assert perhaps >= max(surely) and (lines or r["target"] == r["shard"])
+    assert len(found) == len(units)
