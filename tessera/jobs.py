@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.ml import features, models, outlook
 from tessera.plans import erasure, exchange, history, link_density, notes, pagecounts, ratings, snapshots, standing, videos, views
 from tessera.session import get_session
-from tessera.streaming import ingest, rating_upsert, view_jobs, word_count
+from tessera.streaming import hourly_database, ingest, rating_upsert, view_jobs, word_count
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     "page_hour_anomalies": pagecounts.page_hour_anomalies,
     "pagecount_totals": pagecounts.pagecount_totals,
     "view_ingest": ingest.view_message_ingest,
+    "hourly_views_database": hourly_database.hourly_views_database,
     "view_dedup": view_jobs.view_dedup_stream,
     "client_state": view_jobs.client_running_state,
     "client_sessions": views.client_sessions,
