@@ -15,9 +15,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every round, each node takes the smallest label among its neighbours and
     then the label of that label, so the rounds follow the logarithm of the
     longest path. Each round's labels are written to the checkpoint folder.
+
+    Both directions of an edge come from one reading of ``edges``: which edges
+    stand for a group may depend on the order of its rows, and two readings
+    could leave a node with edges in one direction only.
     """
     checkpoint_root(edges.sparkSession)
-    both = edges.select("a", "b").union(edges.select("b", "a")).distinct().checkpoint()
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("way")
+    both = edges.select(ways).select("way.*").distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("component")).checkpoint()
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("_near"))

@@ -3,7 +3,9 @@
 import collections
 import random
 import re
+import secrets
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -69,6 +71,17 @@ def test_components_of_chains_and_empty_graphs(spark):
     assert connected_components(edges.limit(0)).count() == 0
 
 
+def test_components_of_edges_that_change_between_readings(spark):
+    def star(batches):
+        for batch in batches:
+            nodes = batch.column("id").to_pylist()
+            hub = secrets.choice(nodes)
+            yield pa.RecordBatch.from_pydict({"a": [n for n in nodes if n != hub], "b": [hub] * (len(nodes) - 1)})
+
+    edges = spark.range(0, 2000, 1, 1).mapInArrow(star, "a long, b long")
+    assert {r["node"]: r["component"] for r in connected_components(edges).collect()} == dict.fromkeys(range(2000), 0)
+
+
 def _brute_lines(rows):
     seen, out = set(), {}
     for doc, text in rows:
