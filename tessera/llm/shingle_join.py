@@ -267,7 +267,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts"), F.first("keys").alias("keys")
     )
     blocks = sets.select(F.explode("keys").alias("key"), "doc_id", "n_shingles", "counts")
-    near = blocks.repartition("key").sortWithinPartitions("key").mapInArrow(lambda b: _link_blocks(b, percent), "a long, b long")
+    near = blocks.repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(lambda b: _link_blocks(b, percent), "a long, b long")
     families = connected_components(near).withColumnRenamed("component", "family")
 
     chunks = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"))
@@ -279,7 +279,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .select("node", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
     texts = docs.select("doc_id", "text").join(tasks, F.col("doc_id") == F.col("node")).drop("node")
-    laid = texts.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j")
+    laid = texts.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j", "doc_id")
     links = connected_components(laid.mapInArrow(lambda b: _verify(b, words, percent), "a long, b long"))
 
     first = signed.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("node"))
