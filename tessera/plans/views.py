@@ -121,11 +121,16 @@ def client_activity_top(spark: SparkSession, data_dir: str, n: int = 20) -> Data
 
 
 def view_distinct_clients_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Approximate (HyperLogLog++) and exact distinct clients per project and day."""
+    """Approximate (HyperLogLog++) and exact distinct clients per project and day.
+
+    Clients are made distinct first. Both counts in one aggregation would keep
+    a sketch for every client of a day instead of one for the day.
+    """
     reqs = requests(spark, data_dir, "project", "event_time", "client_id").withColumn("day", F.to_date("event_time"))
-    return reqs.groupBy("project", "day").agg(
+    clients = reqs.select("project", "day", "client_id").distinct()
+    return clients.groupBy("project", "day").agg(
         F.approx_count_distinct("client_id", rsd).alias("clients_approx"),
-        F.count_distinct("client_id").alias("clients_exact"),
+        F.count("client_id").alias("clients_exact"),
     )
 
 

@@ -209,3 +209,9 @@ def test_client_history_is_ordered_whole_and_read_by_client(spark, odd):
     assert {r["req_id"] for r in one.collect()} == set(expect.loc[expect["client_id"] == busiest, "req_id"])
     assert len(one.inputFiles()) < rows["file_no"].nunique() + 1
     assert history.read_history(spark, store, -5).isEmpty()
+
+
+def test_distinct_clients_keep_one_sketch_a_day(spark, sf001):
+    plan = views.view_distinct_clients_approx(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and all("client_id" not in line.split("functions=")[0] for line in sketches)
