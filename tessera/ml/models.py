@@ -26,6 +26,7 @@ from tessera.functions.text import has_content
 from tessera.ml.features import video_profile
 from tessera.ml.text import CommentCleaner, clean_comment, text_tokens
 from tessera.operators.joins import lookup_join
+from tessera.operators.ranking import position_in_order
 from tessera.plans.ratings import current_ratings
 from tessera.plans.videos import latest_snapshots
 from tessera.session import scratch_path
@@ -200,15 +201,30 @@ def video_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- recommendation ------------------------------------------------------------------
 
 
+def with_integer_ids(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name``, a 32-bit id for each value of ``column``, as ALS takes no longer ones.
+
+    Values that all fit stand for themselves; otherwise they are numbered in their order.
+    """
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    if low is None or (low >= -(1 << 31) and high < 1 << 31):
+        return rows.withColumn(name, F.col(column).cast("int"))
+    ids = position_in_order(rows.select(column).distinct(), [F.col(column).asc()], name)
+    return rows.join(ids.withColumn(name, F.col(name).cast("int")), column)
+
+
 def rated_for_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current star ratings of catalogue movies, with integer ids for ALS and a split flag."""
+    """Current star ratings of catalogue movies, with integer ids for ALS beside the table's own, and a split flag."""
     current = current_ratings(spark, data_dir).filter(F.col("stars").isNotNull())
     movies = read_table(spark, data_dir, "movies", "movie_id")
     known = lookup_join(current, movies, "movie_id", "left_semi")
+    known = with_integer_ids(with_integer_ids(known, "user_id", "user"), "movie_id", "item")
     return known.select(
         "rating_id",
-        F.col("user_id").cast("int").alias("user"),
-        F.col("movie_id").cast("int").alias("item"),
+        "user",
+        "item",
+        "user_id",
+        "movie_id",
         F.col("stars").cast("float").alias("rating"),
         (F.col("rated_at") < F.lit(SPLIT_TIME)).alias("is_train"),
     )
@@ -282,10 +298,8 @@ def movie_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     log.warning("held-out RMSE %.4f, training-mean RMSE %.4f", model_rmse, baseline)
     movie_recommendations.last_rmse = (model_rmse, baseline)
     recs = top_unseen(model, train, k)
-    return recs.select(
-        F.col("user").cast("bigint").alias("user_id"), "rank", F.col("item").cast("bigint").alias("movie_id"),
-        (F.col("score").cast("double") + F.lit(mean)).alias("score"),
-    )
+    named = recs.join(train.select("user", "user_id").distinct(), "user").join(train.select("item", "movie_id").distinct(), "item")
+    return named.select("user_id", "rank", "movie_id", (F.col("score").cast("double") + F.lit(mean)).alias("score"))
 
 
 def rating_baseline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,18 @@ def test_recommendations_laws(spark, sf01):
         assert (np.diff(g["score"].to_numpy()) <= 1e-9).all()
 
 
+def test_recommendations_with_ids_beyond_32_bits(spark, sf001, tmp_path):
+    far = 1 << 40
+    for table, columns in (("movie_ratings", ("user_id", "movie_id")), ("movies", ("movie_id",))):
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+        rows.withColumns({c: F.col(c) + far for c in columns}).write.parquet(f"{tmp_path}/{table}.parquet")
+    train, _ = models.training_and_held_out(spark, str(tmp_path))
+    seen = {(r["user_id"], r["movie_id"]) for r in train.collect()}
+    found = {(r["user_id"], r["movie_id"]) for r in models.movie_recommendations(spark, str(tmp_path)).collect()}
+    assert {u for u, _ in found} == {u for u, _ in seen} and not found & seen
+    assert all(u > far and m > far for u, m in found)
+
+
 def test_model_selection(spark, sf01):
     out = models.recommender_model_selection(spark, sf01).toPandas()
     assert len(out) == 4 and out["chosen"].sum() == 1
