@@ -91,11 +91,15 @@ def test_recommendations_laws(spark, sf01):
         assert (np.diff(g["score"].to_numpy()) <= 1e-9).all()
 
 
+def _with_far_ids(spark, source, folder, far):
+    for table, columns in (("movie_ratings", ("user_id", "movie_id")), ("movies", ("movie_id",))):
+        rows = spark.read.parquet(f"{source}/{table}.parquet")
+        rows.withColumns({c: F.col(c) + far for c in columns}).write.parquet(f"{folder}/{table}.parquet")
+
+
 def test_recommendations_with_ids_beyond_32_bits(spark, sf001, tmp_path):
     far = 1 << 40
-    for table, columns in (("movie_ratings", ("user_id", "movie_id")), ("movies", ("movie_id",))):
-        rows = spark.read.parquet(f"{sf001}/{table}.parquet")
-        rows.withColumns({c: F.col(c) + far for c in columns}).write.parquet(f"{tmp_path}/{table}.parquet")
+    _with_far_ids(spark, sf001, tmp_path, far)
     train, _ = models.training_and_held_out(spark, str(tmp_path))
     seen = {(r["user_id"], r["movie_id"]) for r in train.collect()}
     found = {(r["user_id"], r["movie_id"]) for r in models.movie_recommendations(spark, str(tmp_path)).collect()}
@@ -109,6 +113,14 @@ def test_model_selection(spark, sf01):
     assert out.loc[out["chosen"], "mean_rmse"].iloc[0] == out["mean_rmse"].min()
 
 
+def test_training_rows_with_ids_beyond_32_bits(spark):
+    far = 1 << 40
+    rows = spark.createDataFrame([(far + 7,), (3,), (far + 7,), (far,)], "user_id long")
+    assert sorted(tuple(r) for r in models.with_integer_ids(rows, "user_id", "user").collect()) == [(3, 1), (far, 2), (far + 7, 3), (far + 7, 3)]
+    near = models.with_integer_ids(rows.filter("user_id < 9"), "user_id", "user")
+    assert near.dtypes[1] == ("user", "int") and near.first()["user"] == 3
+
+
 def test_models_predict_after_observed_metrics(spark, odd):
     from pyspark.sql import Observation
 
