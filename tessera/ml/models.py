@@ -174,10 +174,15 @@ def comment_model_persist(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- clustering and projection ---------------------------------------------------
 
 
-def video_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed: int = SEED) -> DataFrame:
-    """k-means (run to convergence) over standardised log popularity and length features."""
+def video_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed: int = SEED, part_rows: int = 100_000) -> DataFrame:
+    """k-means (run to convergence) over standardised log popularity and length features.
+
+    Every task reports to the driver in each of up to 500 rounds, so the rows
+    are gathered into parts of about ``part_rows`` first.
+    """
     profile = video_profile(spark, data_dir).cache()
-    model = KMeans(k=k, seed=seed, maxIter=500, tol=0.0, featuresCol="features").fit(profile)
+    parts = profile.coalesce(1 + profile.count() // part_rows)
+    model = KMeans(k=k, seed=seed, maxIter=500, tol=0.0, featuresCol="features").fit(parts)
     return model.transform(profile).select("video_id", F.col("prediction").cast("int").alias("cluster"))
 
 

@@ -61,6 +61,19 @@ def test_clusters_are_a_fixed_point(spark, sf01):
     assert len(ks) == 8
 
 
+def test_cluster_rounds_run_in_few_tasks(spark, sf01):
+    context = spark.sparkContext
+    context.setJobGroup("cluster-rounds", "clusters of a small table")
+    try:
+        models.video_clusters(spark, sf01)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    last = sorted(tracker.getJobIdsForGroup("cluster-rounds"))[-5:]
+    stages = [tracker.getStageInfo(stage) for job in last for stage in tracker.getJobInfo(job).stageIds]
+    assert {stage.numTasks for stage in stages if stage and stage.numCompletedTasks} == {1}
+
+
 def test_pca_matches_numpy(spark, sf01):
     got = models.video_pca(spark, sf01).toPandas().set_index("video_id")
     prof = features.video_profile(spark, sf01).toPandas()
