@@ -10,6 +10,13 @@ from tessera.session import checkpoint_root
 from tessera.tables import read_table
 
 
+def _numbered_links(numbered: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per node with links: its ``id`` and the ids it leads to."""
+    ends = links.join(numbered.withColumnsRenamed({"node": "source"}), "source")
+    ends = ends.select("id", "target").join(numbered.withColumnsRenamed({"node": "target", "id": "to"}), "target")
+    return ends.groupBy("id").agg(F.collect_list("to").alias("targets"))
+
+
 def link_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
     """``node`` and ``score`` for all ``nodes``, given distinct ``links`` (``source``, ``target``) between different nodes.
 
@@ -19,25 +26,38 @@ def link_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     e = tolerance (1 - damping) / (1 + tolerance) in a round. Then (1 + tolerance) times the scores
     would only fall in further rounds and (1 - tolerance) times them only rise,
     so the solution lies between: every score is within ``tolerance`` of it, as a share.
+
+    To need fewer rounds, each starts from the mix of the last two whose changes are least by
+    their squares, unless these changes add up to more than those of the last round alone.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
-    ways = links.groupBy("source").agg(F.count(F.lit(1)).alias("ways"))
-    links = links.join(ways, "source").checkpoint()
-    scores = nodes.join(ways.withColumnRenamed("source", "node"), "node", "left").select(
-        "node", F.col("ways").isNull().alias("ends"), F.lit(1.0).alias("score"), F.lit(0.0).alias("change")
+    # Numbers are shorter than names, and every round sends all links.
+    numbered = nodes.select("node", F.monotonically_increasing_id().alias("id")).checkpoint()
+    ways = _numbered_links(numbered, links).checkpoint()
+    start, new, change, old, old_change = (F.col(c) for c in ("start", "new", "change", "old", "old_change"))
+    zero = F.lit(0.0)
+    scores = numbered.join(ways.select("id", F.lit(False).alias("ends")), "id", "left").select(
+        "id", F.coalesce("ends", F.lit(True)).alias("ends"), F.lit(1.0).alias("start"), zero.alias("old"), zero.alias("old_change")
     ).checkpoint()
-    count = scores.count()
+    count, first = scores.count(), True
     while True:
-        held = scores.filter("ends").agg(F.sum("score")).first()[0] or 0.0
-        passed = links.join(scores.select(F.col("node").alias("source"), "score"), "source")
-        gained = passed.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("score") / F.col("ways")).alias("gained"))
-        new = (1 - damping) + damping * (F.coalesce("gained", F.lit(0.0)) + held / max(1, count))
-        scores = scores.join(gained, "node", "left").select(
-            "node", "ends", new.alias("score"), F.abs(new - F.col("score")).alias("change")
-        ).checkpoint()
-        if (scores.agg(F.max("change")).first()[0] or 0.0) <= tolerance * (1 - damping) / (1 + tolerance):
-            return scores.select("node", "score")
+        held = scores.filter("ends").agg(F.sum("start")).first()[0] or 0.0
+        passed = ways.join(scores.select("id", "start"), "id")
+        passed = passed.select(F.explode("targets").alias("id"), (start / F.size("targets")).alias("part"))
+        gained = passed.groupBy("id").agg(F.sum("part").alias("gained"))
+        given = (1 - damping) + damping * (F.coalesce("gained", zero) + held / max(1, count))
+        scores = scores.join(gained, "id", "left").withColumn("new", given)
+        scores = scores.select("id", "ends", "new", (new - start).alias("change"), "old", "old_change").checkpoint()
+        turn = change - old_change
+        largest, both, square = scores.agg(F.max(F.abs(change)), F.sum(turn * change), F.sum(turn * turn)).first()
+        if (largest or 0.0) <= tolerance * (1 - damping) / (1 + tolerance):
+            return numbered.join(scores, "id").select("node", new.alias("score"))
+        back = 0.0 if first or not square else both / square
+        mixed, plain = scores.agg(F.sum(F.abs(change - back * turn)), F.sum(F.abs(change))).first()
+        back = back if mixed < plain else 0.0
+        scores = scores.select("id", "ends", (new - back * (new - old)).alias("start"), new.alias("old"), change.alias("old_change"))
+        first = False
 
 
 def video_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,17 @@ def test_link_rank_of_the_odd_crawls(spark, odd):
     scores = [r["score"] for r in link_rank.video_link_rank(spark, odd).collect()]
     assert abs(np.mean(scores) - 1) < 1e-3 and min(scores) > 0.15
     assert link_rank.link_rank(spark.range(0).toDF("node"), spark.createDataFrame([], "source long, target long")).count() == 0
+
+
+def test_link_rank_needs_few_rounds(spark, monkeypatch):
+    # Score seeps slowly from one group to the other: plain rounds take more than forty.
+    groups = [(a, b) for h in (0, 20) for a in range(h, h + 20) for b in range(h, h + 20) if a != b and (a + b) % 3 == 0]
+    links = [*groups, (0, 20)]
+    rounds = []
+    frame = type(spark.range(1))
+    keep = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *args: rounds.append(1) or keep(self, *args))
+    nodes = spark.range(40).withColumnRenamed("id", "node")
+    found = dict(link_rank.link_rank(nodes, spark.createDataFrame(links, "source long, target long")).collect())
+    assert np.abs(np.array([found[i] for i in range(40)]) / _solved(40, links) - 1).max() < 9e-4
+    assert len(rounds) < 25
