@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+PAGE_CELL_BITS = 12
+PAGE_CELLS = 1 << PAGE_CELL_BITS
+MOST_BY_CELLS = 3100
 
 
 def dropped_per_batch(progress: list[dict]) -> list[dict]:
@@ -114,6 +117,13 @@ def emitted(spark: SparkSession, out_dir: str, *columns: str) -> DataFrame:
     return spark.read.parquet(out_dir).select(*columns)
 
 
+def _pages_estimate(taken: F.Column, sketch: F.Column) -> F.Column:
+    """Distinct pages by linear counting over the cells taken, or by the sketch if there are many."""
+    free = F.lit(PAGE_CELLS) - taken
+    by_cells = F.round(PAGE_CELLS * F.log(PAGE_CELLS / free)).cast("bigint")
+    return F.when((free > 0) & (by_cells <= MOST_BY_CELLS), by_cells).otherwise(F.hll_sketch_estimate(sketch))
+
+
 def start_sessions(
     requests: DataFrame,
     out_dir: str,
@@ -125,16 +135,20 @@ def start_sessions(
     """Client sessions as streaming session windows, each emitted once the watermark passes its end.
 
     Requests up to ``gap`` apart share a session; a session's end is its last
-    request plus the gap. Distinct pages are estimated with HyperLogLog++,
-    since exact distinct counts are not available in a streaming aggregation.
+    request plus the gap. Distinct pages are estimated, since exact distinct counts
+    are not available in a streaming aggregation: by how many of ``PAGE_CELLS`` cells the
+    pages' hashes fall into, or by a sketch once that exceeds ``MOST_BY_CELLS``. Both start small, as most
+    sessions are short and every request begins as a session of its own.
     """
     page = F.concat_ws("\u0001", "project", "page")
+    cell = F.shiftrightunsigned(F.xxhash64(page), 64 - PAGE_CELL_BITS).cast("int")
     agg = (
         requests.withWatermark("event_time", delay)
         .groupBy(F.session_window("event_time", gap).alias("s"), "client_id")
         .agg(
             F.count(F.lit(1)).alias("requests"),
-            F.approx_count_distinct(page, 0.02).alias("pages_approx"),
+            F.collect_set(cell).alias("cells"),
+            F.hll_sketch_agg(page, PAGE_CELL_BITS).alias("sketch"),
             F.count(F.when(F.col("action") == "edit", 1)).alias("edits"),
         )
         .select(
@@ -142,7 +156,7 @@ def start_sessions(
             F.col("s.start").alias("session_start"),
             F.col("s.end").alias("session_end"),
             "requests",
-            "pages_approx",
+            _pages_estimate(F.size("cells"), F.col("sketch")).alias("pages_approx"),
             "edits",
         )
     )

@@ -171,6 +171,35 @@ def test_session_stream_matches_batch_sessions(spark, odd):
     assert ((merged["pages_approx"] - merged["pages"]).abs() <= (0.1 * merged["pages"]).clip(lower=1)).all()
 
 
+def test_short_sessions_keep_little_state(spark):
+    from tessera.streaming.dedup import DECODED_SCHEMA
+
+    out = scratch_path(spark, "short-sessions")
+    # Requests made up for the test: 2,000 clients with one each, and one client with many pages.
+    number = F.col("id")
+    late = F.timestamp_seconds(F.lit(1_700_000_000) + F.when(number < 2000, 0).otherwise(number - 2000))
+    made = spark.range(8000).select(
+        late.alias("event_time"), F.lit("en").alias("project"), F.concat(F.lit("p"), number).alias("page"),
+        F.lit("view").alias("action"), F.least(number, F.lit(2000)).alias("client_id"),
+    )
+    made.write.parquet(f"{out}/src")
+    stream = file_stream(spark, f"{out}/src", DECODED_SCHEMA)
+    events = run_recorded(spark, lambda: windows.start_sessions(stream, f"{out}/sessions", f"{out}/ck", delay="0 seconds"))
+    states = [json.loads(e)["stateOperators"][0] for e in events]
+    fullest = max(states, key=lambda state: state["numRowsTotal"])
+    assert fullest["numRowsTotal"] == 2001
+    assert fullest["memoryUsedBytes"] < 2001 * 2000
+
+
+def test_pages_of_long_sessions_are_estimated(spark):
+    pages = spark.range(20_000).select(F.col("id").cast("string").alias("page"))
+    cell = F.shiftrightunsigned(F.xxhash64("page"), 52)
+    for count in (1, 40, 2500, 20_000):
+        some = pages.limit(count).agg(F.collect_set(cell).alias("cells"), F.hll_sketch_agg("page", 12).alias("sketch"))
+        found = some.select(windows._pages_estimate(F.size("cells"), F.col("sketch"))).first()[0]
+        assert abs(found - count) <= 0.06 * count
+
+
 def test_ingest_restart_no_loss_no_repeats(spark, odd):
     from tessera.sources import message_log as ml
     from tessera.streaming.ingest import read_ingested, start_ingest, stream_log
