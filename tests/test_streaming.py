@@ -361,3 +361,15 @@ def test_all_progress_of_a_long_run_is_recorded(spark):
     )
     batches = [json.loads(event)["batchId"] for event in run_recorded(spark, start)]
     assert len(set(batches)) > 100 and set(range(100)) <= set(batches)
+
+
+def test_ingest_deals_out_records_before_it_looks_for_copies(spark):
+    from tessera.sources import message_log as ml
+    from tessera.streaming.ingest import _unwritten
+
+    out = scratch_path(spark, "dealt-out")
+    spark.createDataFrame(list(_requests(0, range(20), 5)) * 2, ml.MESSAGE_SCHEMA).coalesce(1).write.parquet(out)
+    records = _unwritten(spark.read.parquet(out), f"{out}-keys", 0)
+    assert records.count() == 20
+    plan = records._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Exchange") and "Aggregate" not in plan[plan.index("Exchange") :]
