@@ -27,7 +27,7 @@ from tessera.ml.features import video_profile
 from tessera.ml.text import CommentCleaner, clean_comment, text_tokens
 from tessera.operators.joins import lookup_join
 from tessera.operators.ranking import position_in_order
-from tessera.plans.ratings import current_ratings
+from tessera.plans.ratings import current_ratings, current_ratings_of
 from tessera.plans.videos import latest_snapshots
 from tessera.session import scratch_path
 from tessera.tables import read_table
@@ -219,10 +219,19 @@ def with_integer_ids(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def rated_for_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current star ratings of catalogue movies, with integer ids for ALS beside the table's own, and a split flag."""
-    current = current_ratings(spark, data_dir).filter(F.col("stars").isNotNull())
+    """Current star ratings of catalogue movies, with integer ids for ALS beside the table's own, and a split flag.
+
+    The ratings are written once: their ids are looked through several times, and
+    a fit that reads a lost part again must find the same rows in it.
+    """
+    # Reviews stay behind; ratings alike in all else are the same to a model.
+    ratings = read_table(spark, data_dir, "movie_ratings", "rating_id", "user_id", "movie_id", "stars", "rated_at")
+    current = current_ratings_of(ratings.withColumn("comment", F.lit(None).cast("string"))).filter(F.col("stars").isNotNull())
     movies = read_table(spark, data_dir, "movies", "movie_id")
-    known = lookup_join(current, movies, "movie_id", "left_semi")
+    known = lookup_join(current.drop("comment"), movies, "movie_id", "left_semi")
+    path = scratch_path(spark, "ratings-for-model")
+    known.write.parquet(path)
+    known = spark.read.parquet(path)
     known = with_integer_ids(with_integer_ids(known, "user_id", "user"), "movie_id", "item")
     return known.select(
         "rating_id",
@@ -246,9 +255,14 @@ def training_and_held_out(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 
 def als(rank: int = 10, reg: float = 0.3) -> ALS:
+    """The collaborative model, of 15 rounds.
+
+    A checkpoint frees the shuffle files of the rounds before it. These fall on
+    rounds 1, 8 and 15, so that a finished fit leaves few files behind.
+    """
     return ALS(
         userCol="user", itemCol="item", ratingCol="rating", rank=rank, regParam=reg, maxIter=15,
-        seed=SEED, coldStartStrategy="drop", nonnegative=False,
+        seed=SEED, coldStartStrategy="drop", nonnegative=False, checkpointInterval=7,
     )
 
 

@@ -134,6 +134,16 @@ def test_training_rows_with_ids_beyond_32_bits(spark):
     assert near.dtypes[1] == ("user", "int") and near.first()["user"] == 3
 
 
+def test_models_read_ratings_written_once(spark, sf001):
+    files = models.rated_for_model(spark, sf001).inputFiles()
+    assert files and all("ratings-for-model" in file for file in files)
+
+
+def test_last_round_of_a_fit_frees_shuffle_files(spark):
+    model = models.als()
+    assert (model.getMaxIter() - 1) % model.getCheckpointInterval() == 0
+
+
 def test_models_predict_after_observed_metrics(spark, odd):
     from pyspark.sql import Observation
 
